@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from loglens.functions.parsing import (iso_date, json_integer_field, json_string_field,
                                        money, plain_long, strip_one_trailing_cr,
@@ -145,10 +144,6 @@ def parse_student_infos(lines: DataFrame, line_col: str = "line") -> Parsed:
     return Parsed(tagged, ("name", "age"), line_col)
 
 
-SCORE_DOC_SCHEMA = StructType([
-    StructField("name", StringType()),
-    StructField("score", StringType()),
-])
 # Declared read schema of a score document: both fields are read as variants so
 # their JSON types can be checked exactly; ``_bad`` receives text that is not a
 # JSON object.
@@ -237,8 +232,9 @@ def quarantine(spark: SparkSession, parsed: Parsed, out_dir: str) -> QuarantineR
         F.col(REASON).alias("reason"),
         F.when(valid_flag, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
+    is_valid = F.col("reason").isNull()
     out, obs = observed(out, "quarantine",
-                        valid=F.count_if(valid_flag), rejected=F.count_if(~valid_flag))
+                        valid=F.count_if(is_valid), rejected=F.count_if(~is_valid))
     out.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     counts = obs.get
     valid_n, rejected_n = int(counts.get("valid") or 0), int(counts.get("rejected") or 0)

@@ -60,7 +60,7 @@ def daily_top_keywords_job(spark: SparkSession, data_dir: str,
                            table: str = "daily_top_keywords") -> DataFrame:
     """Build the daily top-keyword table, replacing any previous one, and read it back."""
     result = daily_top_keywords(search_records(spark, data_dir), filters, n)
-    save_table(result, table)
+    save_table(result, table, scratch_dir(spark, f"table-{table}"))
     return table_scan(spark, table).orderBy(*top_keywords_order())
 
 
