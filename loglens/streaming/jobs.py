@@ -226,14 +226,32 @@ def dedupe_replayed_records(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def folder_word_count(spark: SparkSession, folder: str, out_dir: str | None = None,
                       checkpoint: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      recursive: bool = False) -> DataFrame:
     """Running word counts over text files landing in ``folder``; the checkpoint
     tracks which files were read, so a restart reads none of them twice."""
-    lines = folder_lines(spark, folder, max_files_per_trigger)
+    lines = folder_lines(spark, folder, max_files_per_trigger, recursive)
     return run_update_aggregation(spark, running_word_counts(lines, "line"), ["word"],
                                   "folder_word_count", out_dir, checkpoint)
 
 
+def stream_word_count_snapshots(spark: SparkSession, data_dir: str, url: str, table: str,
+                                properties: dict[str, str] | None = None,
+                                checkpoint: str | None = None,
+                                max_files_per_trigger: int | None = None) -> None:
+    """After every micro-batch, append a snapshot of all running word counts tagged
+    with the batch id to a database table; a retried batch replaces its own rows."""
+    from loglens.streaming.sinks import jdbc_snapshot_writer
+    stream = topic_stream(spark, data_dir, max_files_per_trigger)
+    counts = running_word_counts(_lines(stream))
+    writer = jdbc_snapshot_writer(url, table, properties,
+                                  column_types="word VARCHAR(4000)")
+    ckpt = checkpoint or scratch_dir(spark, "word_count_snapshots-checkpoint")
+    query = _start(counts.writeStream.outputMode("complete").foreachBatch(writer), ckpt,
+                   "word_count_snapshots", True, None)
+    run_to_end(query)
+
+
 def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str,
                       interval: str = "1 second"):
     """Word counts per one-second batch of lines from a socket, printed to the console.
