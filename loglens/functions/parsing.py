@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shapes accepted by the parsers.
-PLAIN_INTEGER = r"^-?[0-9]+$"            # optional minus, digits, no spaces
-DIGITS = r"^[0-9]+$"                      # unsigned digits only
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # yyyy-MM-dd with two-digit month and day
-MONEY = r"^[0-9]+(\.[0-9]{1,2})?$"       # digits, optional point and 1-2 decimals
+# Text shapes accepted by the parsers. They end in \z, not $, because a Java $
+# also matches just before a final line terminator ("20\r" would pass).
+PLAIN_INTEGER = r"^-?[0-9]+\z"            # optional minus, digits, no spaces
+DIGITS = r"^[0-9]+\z"                      # unsigned digits only
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"  # yyyy-MM-dd with two-digit month and day
+MONEY = r"^[0-9]+(\.[0-9]{1,2})?\z"       # digits, optional point and 1-2 decimals
 
 
 def plain_long(text: Column) -> Column:
