@@ -43,11 +43,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """Read a raw table folder as a stream of Parquet files.
 
     A single file is not a valid stream source, so the folder is watched and a
-    glob keeps only the table's own files. New files landing later are picked
-    up by the next micro-batch.
+    glob keeps only the table's own files (``name.parquet`` and any later
+    ``name-*.parquet``). New files landing later are picked up by the next
+    micro-batch.
     """
     reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
