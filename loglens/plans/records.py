@@ -186,26 +186,44 @@ def valid_topic_messages(records: DataFrame, topic: str, n_fields: int) -> DataF
     return decoded.where(all_non_empty("fields", n_fields))
 
 
+def topic_messages_once(records: DataFrame, topic: str, n_fields: int,
+                        columns: tuple[str, ...] = ("msg_time", "msg_value")) -> DataFrame:
+    """Valid messages of one topic, each message once, with ``fields`` decoded.
+
+    Replays are identical copies of a message, so removing duplicate rows over
+    the identity plus the needed columns is the same as keeping one row per
+    identity. A plain ``distinct`` plans as a hash aggregate, whereas
+    ``dropDuplicates`` keeps ``first()`` of each string column and needs a
+    sort-based one. Invalid payloads are dropped before the shuffle and the
+    fields are decoded after it, so only raw columns are shuffled.
+    """
+    wanted = list(MESSAGE_IDENTITY) + [c for c in columns if c not in MESSAGE_IDENTITY]
+    if "msg_value" not in wanted:
+        wanted.append("msg_value")
+    valid = (records.where(F.col("topic") == topic)
+             .where(all_non_empty(payload_fields("msg_value"), n_fields)))
+    return valid.select(*wanted).distinct().withColumn("fields", payload_fields("msg_value"))
+
+
 def once_each(messages: DataFrame) -> DataFrame:
-    """Batch replay removal: one row per message identity (copies are identical)."""
-    return messages.dropDuplicates(list(MESSAGE_IDENTITY))
+    """Batch replay removal over whole rows (copies of a message are identical)."""
+    return messages.distinct()
 
 
 def ad_clicks(records: DataFrame) -> DataFrame:
     """Valid ad clicks (``epoch_ms user``), each message once."""
-    return once_each(valid_topic_messages(records, "ad_clicks", 2)).withColumn(
-        "user", F.get("fields", 1))
+    return topic_messages_once(records, "ad_clicks", 2).withColumn("user", F.get("fields", 1))
 
 
 def searches(records: DataFrame) -> DataFrame:
     """Valid searches (``user keyword``), each message once."""
-    return once_each(valid_topic_messages(records, "searches", 2)).select(
+    return topic_messages_once(records, "searches", 2).select(
         "*", F.get("fields", 0).alias("user"), F.get("fields", 1).alias("keyword"))
 
 
 def product_clicks(records: DataFrame) -> DataFrame:
     """Valid product clicks (``user product category``), each message once."""
-    return once_each(valid_topic_messages(records, "product_clicks", 3)).select(
+    return topic_messages_once(records, "product_clicks", 3).select(
         "*", F.get("fields", 0).alias("user"), F.get("fields", 1).alias("product"),
         F.get("fields", 2).alias("category"))
 
