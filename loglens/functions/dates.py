@@ -24,3 +24,9 @@ def utc_day_of_epoch_millis(ms: Column) -> Column:
     """UTC calendar date of an epoch-milliseconds value, independent of the session zone."""
     days = F.floor(ms.cast("decimal(20,0)") / F.lit(MILLIS_PER_DAY))
     return F.date_from_unix_date(days.try_cast("int"))
+
+
+def utc_day_of_timestamp(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    days = F.floor(F.unix_seconds(ts).cast("decimal(20,0)") / F.lit(86_400))
+    return F.date_from_unix_date(days.try_cast("int"))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.dates import previous_day
+from loglens.functions.dates import previous_day, utc_day_of_timestamp
 from loglens.functions.numeric import rounded_ratio
 from loglens.operators.relational import count_distinct_by_key, sorted_list_with_repeats
 from loglens.session import scratch_dir
@@ -122,6 +122,18 @@ def pages_per_user(access: DataFrame) -> DataFrame:
     return sorted_list_with_repeats(views, "userid", "pageid", "pageids")
 
 
+def late_filed_access_share(access: DataFrame) -> DataFrame:
+    """Per filing day: rows, rows whose access time falls on another UTC day
+    (late arrivals filed under the next day, or early ones), and their share."""
+    other_day = (F.date_format(utc_day_of_timestamp(F.col("access_time")), "yyyy-MM-dd")
+                 != F.col("access_date"))
+    counts = access.groupBy("access_date").agg(
+        F.count(F.lit(1)).alias("filed_rows"),
+        F.count_if(other_day).alias("other_day_rows"))
+    return counts.withColumn("other_day_share",
+                             rounded_ratio(F.col("other_day_rows"), F.col("filed_rows"), 4))
+
+
 # ---------------------------------------------------------------- report store
 def write_report(spark: SparkSession, df: DataFrame, store_dir: str, name: str,
                  day_col: str = "access_date") -> DataFrame:
@@ -244,6 +256,10 @@ def pages_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_per_user(read_table(spark, data_dir, "news_access"))
 
 
+def late_filed_access_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_filed_access_share(read_table(spark, data_dir, "news_access"))
+
+
 # ---------------------------------------------------------------- reference SQL
 PAGE_PV_SQL = """
 SELECT access_date, pageid, count(*)::BIGINT AS pv
@@ -321,3 +337,14 @@ WHERE action = 'view' AND access_date = strftime(DATE '2026-03-15' - INTERVAL 1
 GROUP BY access_date, pageid
 ORDER BY pv DESC, pageid
 """
+
+LATE_FILED_ACCESS_SHARE_SQL = """
+SELECT access_date, filed_rows, other_day_rows,
+       CASE WHEN filed_rows = 0 THEN NULL
+            ELSE (((20000 * other_day_rows + filed_rows) // (2 * filed_rows)) / 10000.0)
+       END::DECIMAL(20,4) AS other_day_share
+FROM (SELECT access_date, count(*)::BIGINT AS filed_rows,
+             count(*) FILTER (WHERE strftime(timezone('UTC', access_time), '%Y-%m-%d')
+                                    <> access_date)::BIGINT AS other_day_rows
+      FROM news_access GROUP BY access_date)
+"""

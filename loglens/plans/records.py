@@ -267,6 +267,29 @@ def quarantine(spark: SparkSession, parsed: Parsed, out_dir: str) -> QuarantineR
     )
 
 
+# ------------------------------------------------------------------ input quality
+PARSERS = {
+    "device_log": parse_device_log,
+    "search_log": parse_search_log,
+    "purchase_log": parse_purchase_log,
+    "student_infos": parse_student_infos,
+    "student_scores": parse_score_docs,
+}
+
+
+def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw log and rejection reason, how many lines the parsers set aside."""
+    parts = []
+    for name, parse in PARSERS.items():
+        rejected = parse(read_table(spark, data_dir, name)).rejected
+        parts.append(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+                     .select(F.lit(name).alias("log"), "reason", "lines"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # ------------------------------------------------------------------ table shortcuts
 def device_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_device_log(read_table(spark, data_dir, "device_log")).valid
@@ -286,3 +309,46 @@ def student_info_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_doc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_score_docs(read_table(spark, data_dir, "student_scores")).valid
+
+
+# ------------------------------------------------------------------ reference SQL
+REJECTED_LINE_REASONS_SQL = """
+WITH dev AS (
+  SELECT string_split(line, chr(9)) AS p FROM device_log),
+dev_r AS (
+  SELECT CASE WHEN len(p) <> 4 THEN 'field_count'
+              WHEN p[2] = '' THEN 'empty_device_id'
+              WHEN NOT regexp_full_match(p[1], '-?[0-9]+') OR try_cast(p[1] AS BIGINT) IS NULL THEN 'bad_ts'
+              WHEN NOT regexp_full_match(p[3], '-?[0-9]+') OR try_cast(p[3] AS BIGINT) IS NULL THEN 'bad_up'
+              WHEN NOT regexp_full_match(p[4], '-?[0-9]+') OR try_cast(p[4] AS BIGINT) IS NULL THEN 'bad_down'
+         END AS reason FROM dev),
+srch AS (SELECT string_split(line, chr(9)) AS p FROM search_log),
+srch_r AS (
+  SELECT CASE WHEN len(p) <> 6 THEN 'field_count'
+              WHEN NOT regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   OR try_cast(p[1] AS DATE) IS NULL THEN 'bad_date'
+              WHEN p[2] = '' THEN 'empty_user'
+              WHEN p[3] = '' THEN 'empty_keyword'
+         END AS reason FROM srch),
+pur AS (SELECT string_split(line, ',') AS p FROM purchase_log),
+pur_r AS (
+  SELECT CASE WHEN len(p) <> 3 THEN 'field_count'
+              WHEN NOT regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   OR try_cast(p[1] AS DATE) IS NULL THEN 'bad_date'
+              WHEN NOT regexp_full_match(p[2], '[0-9]+(\\.[0-9]{1,2})?') THEN 'bad_amount'
+              WHEN NOT regexp_full_match(p[3], '[0-9]+') OR try_cast(p[3] AS BIGINT) IS NULL THEN 'bad_user'
+         END AS reason FROM pur),
+inf AS (SELECT string_split(regexp_replace(line, '\\r$', ''), chr(1)) AS p FROM student_infos),
+inf_r AS (
+  SELECT CASE WHEN len(p) <> 2 THEN 'field_count'
+              WHEN NOT regexp_full_match(p[2], '[0-9]+') OR try_cast(p[2] AS INTEGER) IS NULL THEN 'bad_age'
+         END AS reason FROM inf),
+doc_r AS (
+  SELECT CASE WHEN NOT json_valid(doc) OR json_type(doc) <> 'OBJECT' THEN 'not_a_json_object'
+         END AS reason FROM student_scores)
+SELECT 'device_log' AS log, reason, count(*)::BIGINT AS lines FROM dev_r WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'search_log', reason, count(*)::BIGINT FROM srch_r WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'purchase_log', reason, count(*)::BIGINT FROM pur_r WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'student_infos', reason, count(*)::BIGINT FROM inf_r WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'student_scores', reason, count(*)::BIGINT FROM doc_r WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck, rows_of, same_bag, sql_rows
-from loglens.plans import news, sales, search, storage, students, text, topics, traffic
+from loglens.plans import (news, records, sales, search, storage, students, text, topics,
+                           traffic)
 from loglens.streaming import jobs as streams
 
 BATCH = {
@@ -76,6 +77,9 @@ BATCH = {
                                students.QUALIFIED_SCORES_TABLE_SQL),
     "name_lengths_udf": (students.name_lengths_udf_job, students.NAME_LENGTHS_UDF_SQL),
     "name_row_counts": (students.name_row_counts_job, students.NAME_ROW_COUNTS_SQL),
+    "late_filed_access_share": (news.late_filed_access_share_job,
+                                news.LATE_FILED_ACCESS_SHARE_SQL),
+    "rejected_line_reasons": (records.rejected_line_reasons, records.REJECTED_LINE_REASONS_SQL),
 }
 
 STREAMS = {
