@@ -70,8 +70,8 @@ def cached_access_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 LOAD_SAVE_PROJECTION_SQL = "SELECT access_date, pageid, action FROM news_access"
-PARTITIONED_ACCESS_WRITE_SQL = "SELECT * FROM news_access"
-APPEND_DAILY_BATCHES_SQL = "SELECT * FROM news_access"
+PARTITIONED_ACCESS_WRITE_SQL = "SELECT access_date, timezone('UTC', access_time) AS access_time, userid, pageid, section, action FROM news_access"
+APPEND_DAILY_BATCHES_SQL = "SELECT access_date, timezone('UTC', access_time) AS access_time, userid, pageid, section, action FROM news_access"
 CACHED_ACCESS_COUNTS_SQL = """
 SELECT count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE action = 'view')::BIGINT AS views
 FROM news_access

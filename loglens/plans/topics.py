@@ -89,24 +89,26 @@ three AS (SELECT * FROM msgs
 """
 
 DECODE_TOPIC_RECORDS_SQL = """
-SELECT topic, kafka_partition, msg_offset, msg_time, msg_key,
+SELECT topic, kafka_partition, msg_offset, timezone('UTC', msg_time) AS msg_time, msg_key,
        string_split(rtrim(msg_value, ' '), ' ') AS fields
 FROM topic_records
 """
 
 DEDUPE_REPLAYED_RECORDS_SQL = """
-SELECT DISTINCT topic, kafka_partition, msg_offset, msg_time, msg_key, msg_value
+SELECT DISTINCT topic, kafka_partition, msg_offset, timezone('UTC', msg_time) AS msg_time,
+       msg_key, msg_value
 FROM topic_records
 """
 
 AD_CLICKS_WITH_BLACKLIST_FLAG_SQL = MESSAGES_SQL + """
-SELECT c.kafka_partition, c.msg_offset, c.fields[2] AS "user", b.blocked, b.listed_at
+SELECT c.kafka_partition, c.msg_offset, c.fields[2] AS "user", b.blocked,
+       timezone('UTC', b.listed_at) AS listed_at
 FROM two c LEFT JOIN user_blacklist b ON b.user_name = c.fields[2]
 WHERE c.topic = 'ad_clicks'
 """
 
 AD_CLICK_BLACKLIST_BACKFILL_SQL = MESSAGES_SQL + """
-SELECT kafka_partition, msg_offset, msg_time, msg_value FROM two
+SELECT kafka_partition, msg_offset, timezone('UTC', msg_time) AS msg_time, msg_value FROM two
 WHERE topic = 'ad_clicks'
   AND fields[2] NOT IN (SELECT user_name FROM user_blacklist WHERE blocked)
 """

@@ -94,16 +94,15 @@ def save_new(df: DataFrame, target: str, fmt: str = "parquet") -> None:
 
 
 def partitioned_write(df: DataFrame, path: str, keys: Sequence[str],
-                      files_per_partition: int = 4, mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write ``key=value`` folders.
 
-    Rows are first spread by the partition keys plus a small hash salt, so
-    each folder gets at most ``files_per_partition`` files and a very large
-    folder (one hot day or action) is still written by several tasks.
+    The ``rebalance`` hint shuffles rows by the partition keys and lets adaptive
+    execution size the tasks: small folders are packed into few files, and a very
+    large folder (one hot day or action) is split across several tasks instead of
+    landing on one.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    (df.repartition(*[F.col(k) for k in keys], salt)
-       .write.mode(mode).partitionBy(*keys).parquet(path))
+    df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).parquet(path)
 
 
 def parquet_append(df: DataFrame, path: str) -> None:

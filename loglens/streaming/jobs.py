@@ -281,8 +281,8 @@ SELECT word, count(*)::BIGINT AS n FROM tokens GROUP BY word
 """
 
 STREAM_BATCH_WORD_COUNT_SQL = LINE_MESSAGES_SQL + """
-SELECT time_bucket(INTERVAL 5 SECOND, msg_time::TIMESTAMP, TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 5 SECOND, msg_time::TIMESTAMP, TIMESTAMP '1970-01-01')
+SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC', msg_time), TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 5 SECOND, timezone('UTC', msg_time), TIMESTAMP '1970-01-01')
          + INTERVAL 5 SECOND AS window_end,
        word, count(*)::BIGINT AS n
 FROM tokens GROUP BY ALL
@@ -293,7 +293,7 @@ WITH msgs AS (
   SELECT DISTINCT ON (topic, kafka_partition, msg_offset) *,
          string_split(rtrim(msg_value, ' '), ' ') AS fields
   FROM topic_records),
-searches AS (SELECT msg_time::TIMESTAMP AS t, fields[2] AS keyword FROM msgs
+searches AS (SELECT timezone('UTC', msg_time) AS t, fields[2] AS keyword FROM msgs
              WHERE topic = 'searches' AND len(fields) = 2 AND fields[1] <> '' AND fields[2] <> ''),
 placed AS (
   SELECT time_bucket(INTERVAL 10 SECOND, t, TIMESTAMP '1970-01-01')
@@ -320,7 +320,7 @@ WITH msgs AS (
   SELECT DISTINCT ON (topic, kafka_partition, msg_offset) *,
          string_split(rtrim(msg_value, ' '), ' ') AS fields
   FROM topic_records),
-clicks AS (SELECT msg_time::TIMESTAMP AS t, fields[2] AS product, fields[3] AS category
+clicks AS (SELECT timezone('UTC', msg_time) AS t, fields[2] AS product, fields[3] AS category
            FROM msgs WHERE topic = 'product_clicks' AND len(fields) = 3
              AND fields[1] <> '' AND fields[2] <> '' AND fields[3] <> ''),
 placed AS (
@@ -338,6 +338,7 @@ SELECT window_start, window_end, category, product, n, rank FROM (
 """
 
 DEDUPE_REPLAYED_RECORDS_SQL = """
-SELECT DISTINCT topic, kafka_partition, msg_offset, msg_time, msg_key, msg_value
+SELECT DISTINCT topic, kafka_partition, msg_offset, timezone('UTC', msg_time) AS msg_time,
+       msg_key, msg_value
 FROM topic_records
 """
