@@ -51,15 +51,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     a machine-local folder is not reachable by the executors of a cluster.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        context = None
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by "
                 "all executors (for example on HDFS or object storage)")
         base = tempfile.mkdtemp(prefix="loglens-")
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(base)
     return f"{base.rstrip('/')}/loglens/{purpose}-{uuid.uuid4().hex[:16]}"
 
 

@@ -7,7 +7,13 @@ a job that needs two columns reads only those two from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import dataclasses
+import datetime as dt
+import decimal
+import typing
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglens.session import table_path
@@ -52,3 +58,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+# Spark SQL type of each Python field type a record class may use.
+PYTHON_TYPES = {
+    str: "string", int: "bigint", float: "double", bool: "boolean",
+    dt.date: "date", dt.datetime: "timestamp", decimal.Decimal: "decimal(18,2)",
+}
+
+
+def record_schema(record_type: type) -> str:
+    """DDL schema of a dataclass, field by field in declaration order."""
+    hints = typing.get_type_hints(record_type)
+    parts = []
+    for field in dataclasses.fields(record_type):
+        hint = hints[field.name]
+        args = [a for a in typing.get_args(hint) if a is not type(None)]
+        base = args[0] if args else hint
+        parts.append(f"{field.name} {PYTHON_TYPES[base]}")
+    return ", ".join(parts)
+
+
+def typed_records(lines: DataFrame, record_type: type, line_col: str = "line",
+                  sep: str = ",") -> DataFrame:
+    """Delimited text lines as typed rows of ``record_type`` (fields by position).
+
+    A field that does not fit its type becomes null rather than failing the job.
+    """
+    parsed: Column = F.from_csv(F.col(line_col), record_schema(record_type),
+                                {"sep": sep, "mode": "PERMISSIVE"})
+    return lines.select(parsed.alias("_r")).select("_r.*")

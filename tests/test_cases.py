@@ -203,3 +203,28 @@ def test_top_values_keep_duplicates_and_categories_as_written(spark):
         df.where(F.col("revenue").isNotNull())).collect())
     assert top == [("p1", "tablet", 500), ("p2", "tablet", 500), ("p4", "tablet", 900),
                    ("p5", "tablet ", 1)]
+
+
+def test_typed_records_follow_a_record_class(spark):
+    from dataclasses import dataclass
+
+    from loglens.sources.tables import record_schema, typed_records
+
+    @dataclass
+    class Student:
+        id: int
+        name: str
+        age: int | None
+
+    assert record_schema(Student) == "id bigint, name string, age bigint"
+    lines = lines_df(spark, ["1,leo,17", "2,marry,17", "3,jack,18", "4,tom,19", "5,ann,x"])
+    rows = typed_records(lines, Student).where(F.col("age") <= 18).collect()
+    assert [r["id"] for r in rows] == [1, 2, 3]
+
+
+def test_literal_lookup_misses_give_null(spark):
+    from loglens.operators.relational import lookup_literal
+    names = spark.createDataFrame([("leo",), ("Marry",), ("jack",), ("x",)], "name string")
+    scores = {"leo": 278.5, "Marry": 290.0, "jack": 301.0}
+    got = [r[0] for r in names.select(lookup_literal("name", scores)).collect()]
+    assert got == [278.5, 290.0, 301.0, None]
