@@ -8,7 +8,7 @@ Layout:
 * ``plans``      the batch jobs built from them (news report, device traffic, search, ...)
 * ``streaming``  Structured Streaming versions of the message-bus and folder jobs
 
-Every job is lazy until it has to write; nothing is collected to the driver
+Every job is lazy until it has to write; nothing is collected to the Spark driver
 except small, bounded summaries (counters, a handful of distinct day values).
 """
 

@@ -7,7 +7,7 @@ day and a nightly run is the same job with ``day`` set. Results are written to
 a report store partitioned by day; re-running a day replaces only that day.
 
 The ``*_SQL`` constants state each result in plain SQL over the raw table and
-are used by the tests as an independent reference.
+are used by the tests as an independent statement of each result.
 """
 
 from __future__ import annotations
@@ -260,7 +260,7 @@ def late_filed_access_share_job(spark: SparkSession, data_dir: str) -> DataFrame
     return late_filed_access_share(read_table(spark, data_dir, "news_access"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 PAGE_PV_SQL = """
 SELECT access_date, pageid, count(*)::BIGINT AS pv
 FROM news_access WHERE action = 'view'

@@ -311,7 +311,7 @@ def score_doc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_score_docs(read_table(spark, data_dir, "student_scores")).valid
 
 
-# ------------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 REJECTED_LINE_REASONS_SQL = """
 WITH dev AS (
   SELECT string_split(line, chr(9)) AS p FROM device_log),

@@ -95,7 +95,7 @@ def parse_search_log_job(spark: SparkSession, data_dir: str,
     return quarantine(spark, parsed, out_dir or scratch_dir(spark, "search-log")).valid
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Valid search lines, shared by the statements below.
 VALID_SEARCHES_SQL = """
 WITH f AS (SELECT string_split(line, chr(9)) AS p FROM search_log),

@@ -40,7 +40,7 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
 
     The table is first staged once by day, so each daily append reads only its
     own day folder (partition pruning) instead of rescanning the whole table.
-    The list of days is the only thing brought to the driver: one short string
+    The list of days is the only thing brought to the Spark driver: one short string
     per day.
     """
     access = read_table(spark, data_dir, "news_access")
@@ -68,7 +68,7 @@ def cached_access_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(total, views)], "total_rows bigint, views bigint")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 LOAD_SAVE_PROJECTION_SQL = "SELECT access_date, pageid, action FROM news_access"
 PARTITIONED_ACCESS_WRITE_SQL = "SELECT access_date, timezone('UTC', access_time) AS access_time, userid, pageid, section, action FROM news_access"
 APPEND_DAILY_BATCHES_SQL = "SELECT access_date, timezone('UTC', access_time) AS access_time, userid, pageid, section, action FROM news_access"

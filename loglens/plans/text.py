@@ -63,7 +63,7 @@ def export_word_counts_text_job(spark: SparkSession, data_dir: str,
     return text_scan(spark, target).select(F.col("value").alias("line"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 TOKENS_SQL = """
 WITH tokens AS (
   SELECT unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]

@@ -77,7 +77,7 @@ def stream_users_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.unionByName(a)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 MESSAGES_SQL = """
 WITH msgs AS (
   SELECT DISTINCT ON (topic, kafka_partition, msg_offset) *,

@@ -129,7 +129,7 @@ def rebalanced_device_lines_job(spark: SparkSession, data_dir: str, spread_to: i
     return rebalance(read_table(spark, data_dir, "device_log"), spread_to, merge_to)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 VALID_DEVICE_RECORDS_SQL = """
 WITH f AS (SELECT string_split(line, chr(9)) AS p FROM device_log),
 valid AS (

@@ -10,7 +10,7 @@ trigger.
 Aggregations whose final value is wanted (running and windowed counts) run in
 ``update`` mode into a changelog (see :mod:`loglens.streaming.sinks`), so every
 window is complete, including windows the watermark has not closed yet.
-``stream_watermarked_search_count`` shows the other contract: ``append`` mode,
+``stream_watermarked_search_count`` shows the other output style: ``append`` mode,
 one emission per window once the watermark passes its end, late rows dropped.
 """
 
@@ -266,7 +266,7 @@ def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str
                   .option("numRows", 10), checkpoint, "socket_word_count", False, interval)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 LINE_MESSAGES_SQL = """
 WITH msgs AS (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) * FROM topic_records),
 tokens AS (
