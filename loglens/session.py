@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; RocksDB keeps
 # streaming state off the JVM heap so large keyed state does not cause GC stalls.
+# ``spark.sql.shuffle.partitions`` is left to the caller: size it so one shuffle
+# partition holds about 128 MB at the expected input size (adaptive execution
+# merges partitions that turn out smaller).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commit only the changes of each micro-batch instead of a full snapshot
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
