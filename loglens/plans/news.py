@@ -134,6 +134,13 @@ def late_filed_access_share(access: DataFrame) -> DataFrame:
                              rounded_ratio(F.col("other_day_rows"), F.col("filed_rows"), 4))
 
 
+def hourly_page_views(access: DataFrame) -> DataFrame:
+    """View rows per clock hour of ``access_time`` (UTC, epoch-aligned) and page."""
+    return (_views(access).groupBy(F.window("access_time", "1 hour"), "pageid")
+            .agg(F.count(F.lit(1)).alias("pv"))
+            .select(F.col("window.start").alias("hour_start"), "pageid", "pv"))
+
+
 # ---------------------------------------------------------------- report store
 def write_report(spark: SparkSession, df: DataFrame, store_dir: str, name: str,
                  day_col: str = "access_date") -> DataFrame:
@@ -260,6 +267,10 @@ def late_filed_access_share_job(spark: SparkSession, data_dir: str) -> DataFrame
     return late_filed_access_share(read_table(spark, data_dir, "news_access"))
 
 
+def hourly_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_page_views(read_table(spark, data_dir, "news_access"))
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB)
 PAGE_PV_SQL = """
 SELECT access_date, pageid, count(*)::BIGINT AS pv
@@ -348,3 +359,10 @@ FROM (SELECT access_date, count(*)::BIGINT AS filed_rows,
                                     <> access_date)::BIGINT AS other_day_rows
       FROM news_access GROUP BY access_date)
 """
+
+HOURLY_PAGE_VIEWS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', access_time)) AS hour_start, pageid,
+       count(*)::BIGINT AS pv
+FROM news_access WHERE action = 'view'
+GROUP BY ALL
+"""

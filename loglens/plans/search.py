@@ -55,6 +55,19 @@ def daily_top_keywords(searches: DataFrame,
         "search_date", "keyword", "uv", F.col("day_total").cast("bigint").alias("day_total"))
 
 
+def keyword_trend(searches: DataFrame) -> DataFrame:
+    """Per day and keyword: distinct users, the same on the day before (0 if
+    none) and the change; an equi-join of the daily UVs with themselves shifted
+    by one day, both sides unique per key."""
+    uv = keyword_uv(searches)
+    before = uv.select(F.date_add("search_date", 1).alias("search_date"), "keyword",
+                       F.col("uv").alias("prev_uv"))
+    joined = uv.join(before, ["search_date", "keyword"], "left")
+    prev = F.coalesce(F.col("prev_uv"), F.lit(0)).cast("bigint")
+    return joined.select("search_date", "keyword", "uv", prev.alias("prev_uv"),
+                         (F.col("uv") - prev).alias("change"))
+
+
 def daily_top_keywords_job(spark: SparkSession, data_dir: str,
                            filters: Mapping[str, Sequence[str]] | None = None, n: int = 3,
                            table: str = "daily_top_keywords") -> DataFrame:
@@ -64,6 +77,11 @@ def daily_top_keywords_job(spark: SparkSession, data_dir: str,
     return table_scan(spark, table).orderBy(*top_keywords_order())
 
 
+def keyword_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of distinct searching users per keyword."""
+    return keyword_trend(search_records(spark, data_dir))
+
+
 def daily_keyword_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct searching users per (day, keyword) over the whole log."""
     return keyword_uv(search_records(spark, data_dir))
@@ -134,3 +152,12 @@ SELECT search_date, keyword, uv,
 FROM ranked WHERE rn <= 3
 ORDER BY day_total DESC, search_date, uv DESC, keyword
 """
+
+KEYWORD_TREND_SQL = VALID_SEARCHES_SQL + """
+, uv AS (SELECT search_date, keyword, count(DISTINCT "user")::BIGINT AS uv
+         FROM valid GROUP BY ALL)
+SELECT t.search_date, t.keyword, t.uv, coalesce(y.uv, 0)::BIGINT AS prev_uv,
+       (t.uv - coalesce(y.uv, 0))::BIGINT AS change
+FROM uv t LEFT JOIN uv y ON y.search_date = t.search_date - INTERVAL 1 DAY
+                        AND y.keyword = t.keyword
+"""

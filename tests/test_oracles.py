@@ -80,6 +80,8 @@ BATCH = {
     "late_filed_access_share": (news.late_filed_access_share_job,
                                 news.LATE_FILED_ACCESS_SHARE_SQL),
     "rejected_line_reasons": (records.rejected_line_reasons, records.REJECTED_LINE_REASONS_SQL),
+    "hourly_page_views": (news.hourly_page_views_job, news.HOURLY_PAGE_VIEWS_SQL),
+    "keyword_trend": (search.keyword_trend_job, search.KEYWORD_TREND_SQL),
 }
 
 STREAMS = {
