@@ -241,7 +241,8 @@ def quarantine(spark: SparkSession, parsed: Parsed, out_dir: str) -> QuarantineR
     """Write valid records and rejected lines in one pass and count both kinds.
 
     The counts are gathered by an observation on the write itself, so the input
-    is read once. Reading back from ``out_dir`` also cuts the lineage to the raw text.
+    is read once; they are logged and stored in ``out_dir/_counts``. Reading
+    back from ``out_dir`` also cuts the lineage to the raw text.
     """
     valid_flag = F.col(REASON).isNull()
     out = parsed.tagged.select(
@@ -256,7 +257,11 @@ def quarantine(spark: SparkSession, parsed: Parsed, out_dir: str) -> QuarantineR
     out.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     counts = obs.get
     valid_n, rejected_n = int(counts.get("valid") or 0), int(counts.get("rejected") or 0)
-    log.info("quarantine %s: %d valid, %d rejected", out_dir, valid_n, rejected_n)
+    # the counts are kept next to the data; readers skip folders starting with "_"
+    spark.createDataFrame([(valid_n, rejected_n)], "valid bigint, rejected bigint") \
+        .coalesce(1).write.mode("overwrite").json(f"{out_dir}/_counts")
+    report = log.warning if rejected_n else log.info
+    report("%s: %d valid records, %d rejected lines set aside", out_dir, valid_n, rejected_n)
     schema = out.schema
     back = spark.read.schema(schema).parquet(out_dir)
     return QuarantineResult(

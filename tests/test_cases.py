@@ -228,3 +228,14 @@ def test_literal_lookup_misses_give_null(spark):
     scores = {"leo": 278.5, "Marry": 290.0, "jack": 301.0}
     got = [r[0] for r in names.select(lookup_literal("name", scores)).collect()]
     assert got == [278.5, 290.0, 301.0, None]
+
+
+def test_quarantine_writes_both_kinds_and_counts_them(spark, tmp_dir):
+    from loglens.plans.records import quarantine
+    lines = ["1\tabc\t2\t3", "", "1\tabc\t-\t3", "4\tdef\t5\t6"]
+    result = quarantine(spark, parse_device_log(lines_df(spark, lines)), f"{tmp_dir}/q")
+    assert (result.valid_count, result.rejected_count) == (2, 2)
+    assert sorted(r["rejected_text"] for r in result.rejected.collect()) == ["", "1\tabc\t-\t3"]
+    assert result.valid.count() == 2
+    counts = spark.read.json(f"{tmp_dir}/q/_counts").first()
+    assert (counts["valid"], counts["rejected"]) == (2, 2)

@@ -114,11 +114,17 @@ def test_folder_word_count_reads_each_file_once(spark, tmp_dir):
     assert final == as_dict(word_count(lines))
 
 
-def test_dedupe_keeps_one_copy_across_files(spark, tmp_dir):
-    write_records(tmp_dir, 0, [line(0, 1, "a"), line(1, 2, "b"), line(1, 2, "b")])
-    write_records(tmp_dir, 1, [line(1, 2, "b"), line(2, 3, "c")])
-    out = jobs.dedupe_replayed_records(spark, tmp_dir)
-    assert sorted(r["msg_offset"] for r in out.collect()) == [0, 1, 2]
+def test_dedupe_keeps_one_copy_across_a_restart(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    write_records(src, 0, [line(0, 1, "a"), line(1, 2, "b"), line(1, 2, "b")])
+    first = jobs.dedupe_replayed_records(spark, src, out, ckpt)
+    assert sorted(r["msg_offset"] for r in first.collect()) == [0, 1]
+    # after the stop, a replay of offset 1 arrives together with a new message
+    write_records(src, 1, [line(1, 2, "b"), line(2, 3, "c")])
+    final = jobs.dedupe_replayed_records(spark, src, out, ckpt)
+    assert sorted(r["msg_offset"] for r in final.collect()) == [0, 1, 2]
 
 
 def test_snapshot_writer_replaces_a_retried_batch(spark):
