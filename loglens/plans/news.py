@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.dates import previous_day, utc_day_of_timestamp
 from loglens.functions.numeric import rounded_ratio
+from loglens.operators.partitioning import persisted
 from loglens.operators.relational import count_distinct_by_key, sorted_list_with_repeats
 from loglens.session import scratch_dir
 from loglens.sources.tables import read_table
@@ -217,6 +218,8 @@ def news_daily_report(spark: SparkSession, data_dir: str, day: str | None = None
 
     ``day`` picks the day; else ``run_date`` gives the day before it; with
     neither, every day in the table is (re)built, which is how a backfill runs.
+    For a single day the day's rows (only the five columns the metrics read) are
+    persisted once and shared by the five metrics, so the table is scanned once.
     Returns one row per (report, day) with the number of rows written.
     """
     access = read_table(spark, data_dir, "news_access")
@@ -224,18 +227,27 @@ def news_daily_report(spark: SparkSession, data_dir: str, day: str | None = None
         day_filter: str | Column | None = previous_day(run_date)
     else:
         day_filter = day
+    cached = None
+    if day_filter is not None:
+        cached = persisted(_day_filter(access, day_filter).select(
+            "access_date", "userid", "pageid", "section", "action"))
+        access = cached
     store = store_dir or scratch_dir(spark, "news-reports")
     summaries = []
-    for name, build in REPORTS.items():
-        back = write_report(spark, build(access, day_filter), store, name)
-        if day_filter is not None:
-            value = day_filter if isinstance(day_filter, Column) else F.lit(day_filter)
-            back = back.where(F.col("access_date") == value)
-        summaries.append(back.groupBy("access_date").agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("report"), "access_date", "rows"))
+    try:
+        for name, build in REPORTS.items():
+            back = write_report(spark, build(access, None), store, name)
+            if day_filter is not None:
+                value = day_filter if isinstance(day_filter, Column) else F.lit(day_filter)
+                back = back.where(F.col("access_date") == value)
+            summaries.append(back.groupBy("access_date").agg(F.count(F.lit(1)).alias("rows"))
+                             .select(F.lit(name).alias("report"), "access_date", "rows"))
+    finally:
+        if cached is not None:
+            cached.unpersist()
     out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
+    for part in summaries[1:]:
+        out = out.unionByName(part)
     return out
 
 
