@@ -6,7 +6,7 @@ wrap around silently; orderings compare true numeric values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import utc_day_of_epoch_millis
@@ -88,6 +88,54 @@ def scaled_device_traffic_job(spark: SparkSession, data_dir: str, factor: int =
                     .alias("up_scaled"))
 
 
+SESSION_GAP_MS = 30 * 60 * 1000     # a pause longer than this starts a new session
+SESSION_BUCKET_MS = 60 * 60 * 1000  # records are first sessionised within hour buckets
+
+
+def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
+                    bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+    """Per device, runs of records where no two consecutive ones are more than
+    ``gap_ms`` apart, with start, end, record count and bytes.
+
+    Skew-safe in two levels: sessions are first cut inside (device, time bucket)
+    groups, so a device with a large share of all records is spread over many
+    tasks; then only the first and last partial session of each bucket (at most
+    two rows per bucket) are merged across bucket edges, and interior sessions
+    pass through unchanged.
+    """
+    bucketed = records.select("device_id", "ts", "up", "down",
+                              F.floor(F.col("ts") / F.lit(bucket_ms)).alias("bucket"))
+    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
+    prev_ts = F.lag("ts").over(in_bucket)
+    starts = F.when(prev_ts.isNull() | (F.col("ts") - prev_ts > gap_ms), 1).otherwise(0)
+    cut = bucketed.withColumn("_new", starts).withColumn(
+        "part", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = cut.groupBy("device_id", "bucket", "part").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    last_part = F.max("part").over(Window.partitionBy("device_id", "bucket"))
+    parts = parts.withColumn("edge", (F.col("part") == 1) | (F.col("part") == last_part))
+    cols = ["device_id", "session_start", "session_end", "records", "up", "down"]
+    interior = parts.where(~F.col("edge")).select(*cols)
+    by_start = Window.partitionBy("device_id").orderBy("session_start", "session_end")
+    prev_end = F.lag("session_end").over(by_start)
+    edge = (parts.where(F.col("edge"))
+            .withColumn("_new", F.when(prev_end.isNull() |
+                                       (F.col("session_start") - prev_end > gap_ms), 1)
+                        .otherwise(0))
+            .withColumn("chain", F.sum("_new").over(
+                by_start.rowsBetween(Window.unboundedPreceding, 0))))
+    merged = edge.groupBy("device_id", "chain").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("records").alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return interior.unionByName(merged.select(*cols))
+
+
+def device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every device from the valid device log records."""
+    return device_sessions(device_records(spark, data_dir))
+
+
 def parse_device_log_job(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Typed records; malformed lines are written aside with their text and counted."""
@@ -184,3 +232,17 @@ SELECT (SELECT count(*) FROM valid)::BIGINT AS valid_lines,
 """
 
 REBALANCED_DEVICE_LINES_SQL = "SELECT line FROM device_log"
+
+DEVICE_SESSIONS_SQL = VALID_DEVICE_RECORDS_SQL + """
+, flagged AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000
+                 THEN 1 ELSE 0 END AS new_session
+  FROM valid WINDOW w AS (PARTITION BY device_id ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY device_id ORDER BY ts
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged)
+SELECT device_id, min(ts) AS session_start, max(ts) AS session_end,
+       count(*)::BIGINT AS records, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down
+FROM numbered GROUP BY device_id, sid
+"""

@@ -239,3 +239,31 @@ def test_quarantine_writes_both_kinds_and_counts_them(spark, tmp_dir):
     assert result.valid.count() == 2
     counts = spark.read.json(f"{tmp_dir}/q/_counts").first()
     assert (counts["valid"], counts["rejected"]) == (2, 2)
+
+
+def test_device_sessions_match_a_brute_force_split(spark):
+    import random
+    rng = random.Random(5)
+    rows = []
+    for dev in ("hot", "cold", "z"):
+        t = 0
+        for _ in range(300 if dev == "hot" else 20):
+            t += rng.choice([0, 1, 3, 7, 10, 11, 26, 60])
+            rows.append((t, dev, rng.randint(0, 9), rng.randint(0, 9)))
+    rows.append((-7, "neg", 1, 1))
+    rows.append((2, "neg", 1, 1))
+    df = spark.createDataFrame(rows, "ts bigint, device_id string, up bigint, down bigint")
+    got = sorted(tuple(r) for r in traffic.device_sessions(df, gap_ms=10, bucket_ms=25).collect())
+    expected = []
+    for dev in sorted({r[1] for r in rows}):
+        recs = sorted(r for r in rows if r[1] == dev)
+        current = [recs[0]]
+        for r in recs[1:]:
+            if r[0] - current[-1][0] > 10:
+                expected.append(current)
+                current = []
+            current.append(r)
+        expected.append(current)
+    want = sorted((s[0][1], s[0][0], s[-1][0], len(s), sum(r[2] for r in s), sum(r[3] for r in s))
+                  for s in expected)
+    assert got == want

@@ -82,6 +82,7 @@ BATCH = {
     "rejected_line_reasons": (records.rejected_line_reasons, records.REJECTED_LINE_REASONS_SQL),
     "hourly_page_views": (news.hourly_page_views_job, news.HOURLY_PAGE_VIEWS_SQL),
     "keyword_trend": (search.keyword_trend_job, search.KEYWORD_TREND_SQL),
+    "device_sessions": (traffic.device_sessions_job, traffic.DEVICE_SESSIONS_SQL),
 }
 
 STREAMS = {
