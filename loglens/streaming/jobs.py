@@ -51,14 +51,32 @@ def line_tokens(lines: DataFrame, line_col: str = "msg_value") -> DataFrame:
     return lines.withColumn("word", F.explode(space_tokens(line_col)))
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool,
-           processing_time: str | None):
+           processing_time: str | None, spark: SparkSession | None = None,
+           no_data_batches: bool = True):
+    """Start a query. With ``no_data_batches=False`` a draining run skips the extra
+    micro-batch that only advances the watermark (it evicts state and, outside
+    append-mode aggregations, emits nothing). The setting is read when the
+    query starts, so the session's own value is restored right after."""
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if no_data_batches or spark is None or not available_now:
+        return writer.start()
+    before = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, before)
 
 
 def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str], name: str,
@@ -71,7 +89,7 @@ def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str],
     ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
     init_changelog(spark, out, agg.schema)
     query = _start(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out)),
-                   ckpt, name, available_now, processing_time)
+                   ckpt, name, available_now, processing_time, spark, no_data_batches=False)
     if available_now:
         run_to_end(query, timeout_s)
     return latest_rows(spark, out, agg.schema, keys)
@@ -79,14 +97,19 @@ def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str],
 
 def run_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str | None = None,
                checkpoint: str | None = None, available_now: bool = True,
-               processing_time: str | None = None, timeout_s: float | None = None
-               ) -> DataFrame:
+               processing_time: str | None = None, timeout_s: float | None = None,
+               emits_on_watermark: bool = False) -> DataFrame:
     """Run an ``append``-mode stream into a Parquet folder (exactly-once through the
-    file sink's own log) and return what the folder holds."""
+    file sink's own log) and return what the folder holds.
+
+    ``emits_on_watermark`` marks aggregations that output a window only when the
+    watermark passes it; they keep the final watermark-only micro-batch.
+    """
     out = out_dir or scratch_dir(spark, f"{name}-output")
     ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
     query = _start(stream.writeStream.outputMode("append").format("parquet").option("path", out),
-                   ckpt, name, available_now, processing_time)
+                   ckpt, name, available_now, processing_time, spark,
+                   no_data_batches=emits_on_watermark)
     if available_now:
         run_to_end(query, timeout_s)
     return spark.read.schema(stream.schema).parquet(out)
@@ -200,7 +223,8 @@ def stream_watermarked_search_count(spark: SparkSession, data_dir: str,
     msgs = msgs.dropDuplicatesWithinWatermark(list(MESSAGE_IDENTITY))
     agg = sliding_counts(msgs.select("msg_time", F.get("fields", 1).alias("keyword")),
                          ["keyword"])
-    return run_append(spark, agg, "watermarked_search_count", out_dir, checkpoint)
+    return run_append(spark, agg, "watermarked_search_count", out_dir, checkpoint,
+                      emits_on_watermark=True)
 
 
 def stream_ad_click_blacklist(spark: SparkSession, data_dir: str,
