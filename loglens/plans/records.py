@@ -180,7 +180,8 @@ def valid_topic_messages(records: DataFrame, topic: str, n_fields: int) -> DataF
     """Messages of one topic whose payload has exactly ``n_fields`` non-empty fields.
 
     The topic filter is pushed to the scan; replay removal is left to the caller
-    (batch ``dropDuplicates`` or streaming ``dropDuplicatesWithinWatermark``).
+    (:func:`topic_messages_once` in batch, ``dropDuplicatesWithinWatermark`` in
+    a stream).
     """
     decoded = decode_messages(records.where(F.col("topic") == topic))
     return decoded.where(all_non_empty("fields", n_fields))

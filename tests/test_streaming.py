@@ -137,3 +137,19 @@ def test_snapshot_writer_replaces_a_retried_batch(spark):
     write(batch, 1)  # a retry of batch 1
     rows = sorted(tuple(r) for r in jdbc_scan(spark, url, "snaps", properties=props).collect())
     assert rows == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0), ("b", 2, 1)]
+
+
+def test_kafka_rows_decode_to_the_record_shape(spark):
+    from loglens.plans.records import valid_topic_messages
+    from loglens.sources.tables import schema_of
+    from loglens.streaming.sources import decode_kafka
+    # a static frame with the columns the Kafka source delivers; the messages are made up
+    frame = spark.createDataFrame(
+        [(b"u1", b"u1 shoes", "searches", 2, 17, T0.replace(tzinfo=None), 0),
+         (None, b"a line of text ", "lines", 0, 3, T0.replace(tzinfo=None), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int")
+    decoded = decode_kafka(frame)
+    assert decoded.schema == schema_of("topic_records")
+    found = valid_topic_messages(decoded, "searches", 2).select("msg_offset", "fields").collect()
+    assert [(r[0], r[1]) for r in found] == [(17, ["u1", "shoes"])]
