@@ -153,3 +153,24 @@ def test_kafka_rows_decode_to_the_record_shape(spark):
     assert decoded.schema == schema_of("topic_records")
     found = valid_topic_messages(decoded, "searches", 2).select("msg_offset", "fields").collect()
     assert [(r[0], r[1]) for r in found] == [(17, ["u1", "shoes"])]
+
+
+def test_compacted_changelog_reads_like_the_full_log(spark, tmp_dir):
+    from pyspark.sql.types import StructType
+
+    from loglens.streaming.sinks import (changelog_writer, compact_changelog, init_changelog,
+                                         latest_rows)
+    schema = StructType.fromDDL("word string, n bigint")
+    log_dir, snaps = os.path.join(tmp_dir, "log"), os.path.join(tmp_dir, "snap")
+    init_changelog(spark, log_dir, schema)
+    write = changelog_writer(log_dir)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    write(spark.createDataFrame([("a", 3)], schema), 1)  # a retried batch
+    snapshot, upto = compact_changelog(spark, log_dir, schema, ["word"], snaps)
+    assert upto == 1
+    write(spark.createDataFrame([("b", 4), ("c", 1)], schema), 2)
+    full = sorted(tuple(r) for r in latest_rows(spark, log_dir, schema, ["word"]).collect())
+    quick = sorted(tuple(r) for r in latest_rows(spark, log_dir, schema, ["word"],
+                                                  snapshot, upto).collect())
+    assert full == quick == [("a", 3), ("b", 4), ("c", 1)]
