@@ -162,3 +162,11 @@ def test_pipelines_stay_in_the_jvm(spark, sf001):
                news.bounce_rate(read_table(spark, sf001, "news_access"))):
         plan = _plan(df)
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_allow_list_reaches_the_scan(spark, sf001):
+    from loglens.operators.relational import allow_list_filter
+    revenue = read_table(spark, sf001, "product_revenue")
+    plan = _plan(allow_list_filter(revenue, {"category": ["book", "laptop"], "product": []}))
+    assert "In(category, [book,laptop])" in plan
+    assert "product" not in plan.split("PushedFilters:")[1].split("\n")[0]
