@@ -70,10 +70,16 @@ def device_daily_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_device_records_job(spark: SparkSession, data_dir: str,
                               ascending: bool = True) -> DataFrame:
-    """Every valid record ordered by upload, then download (range-partitioned sort)."""
+    """Every valid record ordered by upload, then download (range-partitioned sort).
+
+    Records equal in both keep no promised order, so ``ts`` and ``device_id``
+    follow as tie-breakers: they let the range partitioner split a very common
+    (up, down) pair over several tasks and make the order repeatable.
+    """
     r = device_records(spark, data_dir)
     keys = [F.col("up"), F.col("down")]
-    return r.orderBy(*(keys if ascending else [k.desc() for k in keys]))
+    keys = keys if ascending else [k.desc() for k in keys]
+    return r.orderBy(*keys, F.col("ts"), F.col("device_id"))
 
 
 def scaled_device_traffic_job(spark: SparkSession, data_dir: str, factor: int = 3

@@ -170,3 +170,11 @@ def test_allow_list_reaches_the_scan(spark, sf001):
     plan = _plan(allow_list_filter(revenue, {"category": ["book", "laptop"], "product": []}))
     assert "In(category, [book,laptop])" in plan
     assert "product" not in plan.split("PushedFilters:")[1].split("\n")[0]
+
+
+def test_sorted_device_records_are_in_numeric_order(spark, sf001):
+    rows = [(r["up"], r["down"]) for r in traffic.sorted_device_records_job(spark, sf001).collect()]
+    assert rows == sorted(rows)
+    desc = [(r["up"], r["down"]) for r in
+            traffic.sorted_device_records_job(spark, sf001, ascending=False).collect()]
+    assert desc == sorted(desc, reverse=True)
