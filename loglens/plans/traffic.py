@@ -252,3 +252,10 @@ SELECT device_id, min(ts) AS session_start, max(ts) AS session_end,
        count(*)::BIGINT AS records, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down
 FROM numbered GROUP BY device_id, sid
 """
+
+DEVICE_TOTALS_JSON_SQL = VALID_DEVICE_RECORDS_SQL + """
+SELECT device_id,
+       json_object('device_id', device_id, 'up', up, 'down', down, 'first_ts', first_ts)::VARCHAR
+         AS json
+FROM totals ORDER BY up DESC, down DESC, first_ts DESC, device_id LIMIT 10
+"""

@@ -48,6 +48,7 @@ BATCH = {
     "device_summary_lines": (traffic.device_summary_lines_job, traffic.DEVICE_SUMMARY_LINES_SQL),
     "device_total_traffic": (traffic.device_total_traffic_job, traffic.DEVICE_TOTAL_TRAFFIC_SQL),
     "device_daily_traffic": (traffic.device_daily_traffic_job, traffic.DEVICE_DAILY_TRAFFIC_SQL),
+    "device_totals_json": (traffic.device_totals_json_job, traffic.DEVICE_TOTALS_JSON_SQL),
     "sorted_device_records": (traffic.sorted_device_records_job,
                               traffic.SORTED_DEVICE_RECORDS_SQL),
     "device_traffic_top": (traffic.device_traffic_top_job, traffic.DEVICE_TRAFFIC_TOP_SQL),
