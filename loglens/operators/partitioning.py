@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loglens.session import scratch_dir
+
 
 def with_partition_index(df: DataFrame, col: str = "partition_no") -> DataFrame:
     """Tag each row with the number (from 1) of the partition holding it."""
@@ -27,3 +29,16 @@ def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Ob
     """Attach named aggregate counters that are filled as a by-product of the next action."""
     obs = Observation(name)
     return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs
+
+
+def materialized(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once to Parquet (default: a new folder under the shared
+    checkpoint folder) and read it back.
+
+    Used where several branches of one plan read the same intermediate result:
+    they then scan the written rows instead of each recomputing the input scan
+    and shuffle, and the lineage behind them is cut.
+    """
+    target = folder or scratch_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

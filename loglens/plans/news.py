@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.dates import previous_day, utc_day_of_timestamp
 from loglens.functions.numeric import rounded_ratio
-from loglens.operators.partitioning import persisted
+from loglens.operators.partitioning import materialized, persisted
 from loglens.operators.relational import count_distinct_by_key, sorted_list_with_repeats
 from loglens.session import scratch_dir
 from loglens.sources.tables import read_table
@@ -102,18 +102,20 @@ def approx_page_uv(access: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("userid", rsd).cast("bigint").alias("uv_estimate")))
 
 
-def section_day_grid(access: DataFrame) -> DataFrame:
+def section_day_grid(access: DataFrame, work_dir: str | None = None) -> DataFrame:
     """View counts for every (day, section) pair, 0 where a section had no views.
 
-    The grid is the product of two small dimension lists (distinct days and
-    distinct sections); the counts are aggregated first and left-joined onto it.
+    One aggregation per (day, section) feeds all three parts: the distinct days,
+    the distinct sections (two small dimension lists whose product is the
+    grid) and the counts left-joined onto the grid; its shuffle is shared.
     """
-    days = access.select("access_date").distinct()
-    sections = access.where(F.col("section").isNotNull()).select("section").distinct()
-    counts = (_views(access).where(F.col("section").isNotNull())
-              .groupBy("access_date", "section").agg(F.count(F.lit(1)).alias("pv")))
+    counts = materialized(access.groupBy("access_date", "section").agg(
+        F.count_if(F.col("action") == VIEW).alias("pv")), "section-day-counts", work_dir)
+    days = counts.select("access_date").distinct()
+    sections = counts.where(F.col("section").isNotNull()).select("section").distinct()
     grid = days.crossJoin(sections)
-    return (grid.join(counts, ["access_date", "section"], "left")
+    found = counts.where(F.col("section").isNotNull())
+    return (grid.join(found, ["access_date", "section"], "left")
             .select("access_date", "section", F.coalesce("pv", F.lit(0)).cast("bigint").alias("pv")))
 
 

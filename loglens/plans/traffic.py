@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import utc_day_of_epoch_millis
-from loglens.operators.partitioning import observed, rebalance, with_partition_index
+from loglens.operators.partitioning import (materialized, observed, rebalance,
+                                            with_partition_index)
 from loglens.operators.ranking import top_n
 from loglens.operators.sampling import sample_fraction
 from loglens.plans.records import REASON, device_records, parse_device_log, quarantine
@@ -99,7 +100,8 @@ SESSION_BUCKET_MS = 60 * 60 * 1000  # records are first sessionised within hour
 
 
 def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                    bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int = SESSION_BUCKET_MS,
+                    work_dir: str | None = None) -> DataFrame:
     """Per device, runs of records where no two consecutive ones are more than
     ``gap_ms`` apart, with start, end, record count and bytes.
 
@@ -107,7 +109,9 @@ def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
     groups, so a device with a large share of all records is spread over many
     tasks; then only the first and last partial session of each bucket (at most
     two rows per bucket) are merged across bucket edges, and interior sessions
-    pass through unchanged.
+    pass through unchanged. The partial sessions are written once to
+    ``work_dir`` (default: a new scratch folder) so that both branches read them
+    instead of scanning and shuffling the records twice.
     """
     bucketed = records.select("device_id", "ts", "up", "down",
                               F.floor(F.col("ts") / F.lit(bucket_ms)).alias("bucket"))
@@ -121,6 +125,7 @@ def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
         F.count(F.lit(1)).alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down"))
     last_part = F.max("part").over(Window.partitionBy("device_id", "bucket"))
     parts = parts.withColumn("edge", (F.col("part") == 1) | (F.col("part") == last_part))
+    parts = materialized(parts, "device-session-parts", work_dir)
     cols = ["device_id", "session_start", "session_end", "records", "up", "down"]
     interior = parts.where(~F.col("edge")).select(*cols)
     by_start = Window.partitionBy("device_id").orderBy("session_start", "session_end")
