@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_n_per_group, with_group_total
@@ -57,15 +57,19 @@ def daily_top_keywords(searches: DataFrame,
 
 def keyword_trend(searches: DataFrame) -> DataFrame:
     """Per day and keyword: distinct users, the same on the day before (0 if
-    none) and the change; an equi-join of the daily UVs with themselves shifted
-    by one day, both sides unique per key."""
+    none) and the change.
+
+    One pass: after the distinct count there is one row per (day, keyword), and
+    ``lag`` over each keyword's days finds the previous row, which counts only
+    when it is exactly the day before. Even the busiest keyword's window holds
+    one row per day.
+    """
     uv = keyword_uv(searches)
-    before = uv.select(F.date_add("search_date", 1).alias("search_date"), "keyword",
-                       F.col("uv").alias("prev_uv"))
-    joined = uv.join(before, ["search_date", "keyword"], "left")
-    prev = F.coalesce(F.col("prev_uv"), F.lit(0)).cast("bigint")
-    return joined.select("search_date", "keyword", "uv", prev.alias("prev_uv"),
-                         (F.col("uv") - prev).alias("change"))
+    by_day = Window.partitionBy("keyword").orderBy("search_date")
+    prev = F.when(F.lag("search_date").over(by_day) == F.date_sub("search_date", 1),
+                  F.lag("uv").over(by_day)).otherwise(F.lit(0)).cast("bigint")
+    return uv.select("search_date", "keyword", "uv", prev.alias("prev_uv")).withColumn(
+        "change", F.col("uv") - F.col("prev_uv"))
 
 
 def daily_top_keywords_job(spark: SparkSession, data_dir: str,

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.text import all_non_empty, payload_fields
 from loglens.operators.relational import blacklist_filter, lookup
-from loglens.plans.records import (ad_clicks, decode_messages, once_each, product_clicks,
-                                   searches, valid_topic_messages)
+from loglens.plans.records import (MESSAGE_IDENTITY, ad_clicks, decode_messages, once_each,
+                                   product_clicks)
 from loglens.sources.tables import read_table
 
 
@@ -53,28 +54,33 @@ def click_revenue_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(clicks, revenue, "product", "product", ["revenue"])
 
 
-def _searchers(records: DataFrame) -> DataFrame:
-    return valid_topic_messages(records, "searches", 2).select(
-        F.get("fields", 0).alias("user"))
+def _activity(records: DataFrame, deduplicate: bool) -> DataFrame:
+    """Valid search and ad-click messages of one scan, with the acting user.
 
-
-def _ad_clickers(records: DataFrame) -> DataFrame:
-    return valid_topic_messages(records, "ad_clicks", 2).select(
-        F.get("fields", 1).alias("user"))
+    Both topics carry two-field payloads: the user is the first field of a
+    search and the second of an ad click.
+    """
+    both = records.where(F.col("topic").isin("searches", "ad_clicks"))
+    valid = both.where(all_non_empty(payload_fields("msg_value"), 2))
+    if deduplicate:
+        valid = valid.select(*MESSAGE_IDENTITY, "msg_value").distinct()
+    fields = payload_fields("msg_value")
+    user = F.when(F.col("topic") == "searches", F.get(fields, 0)).otherwise(F.get(fields, 1))
+    return valid.select("topic", user.alias("user"))
 
 
 def users_in_search_and_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users who both searched and clicked an ad (set intersection)."""
-    records = _records(spark, data_dir)
-    return _searchers(records).intersect(_ad_clickers(records))
+    """Distinct users who both searched and clicked an ad (a set intersection,
+    computed in one scan and one aggregation per user)."""
+    per_user = _activity(_records(spark, data_dir), deduplicate=False).groupBy("user").agg(
+        F.max(F.col("topic") == "searches").alias("searched"),
+        F.max(F.col("topic") == "ad_clicks").alias("clicked"))
+    return per_user.where(F.col("searched") & F.col("clicked")).select("user")
 
 
 def stream_users_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search and ad-click activity concatenated, one row per message, repeats kept."""
-    records = _records(spark, data_dir)
-    s = searches(records).select("topic", "user")
-    a = ad_clicks(records).select("topic", "user")
-    return s.unionByName(a)
+    return _activity(_records(spark, data_dir), deduplicate=True)
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB)
