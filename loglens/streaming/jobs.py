@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.functions.text import space_tokens
 from loglens.operators.ranking import top_n_per_group
@@ -79,39 +79,56 @@ def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now:
             spark.conf.set(NO_DATA_BATCHES, before)
 
 
+def start_update_aggregation(spark: SparkSession, agg: DataFrame, name: str, out_dir: str,
+                             checkpoint: str, available_now: bool = False,
+                             processing_time: str | None = "10 seconds") -> StreamingQuery:
+    """Start a streaming aggregation in ``update`` mode writing into the changelog
+    at ``out_dir``; read the current values any time with
+    :func:`loglens.streaming.sinks.latest_rows`. Returns the running query."""
+    init_changelog(spark, out_dir, agg.schema)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)),
+                  checkpoint, name, available_now, processing_time, spark,
+                  no_data_batches=not available_now)
+
+
 def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str], name: str,
                            out_dir: str | None = None, checkpoint: str | None = None,
-                           available_now: bool = True, processing_time: str | None = None,
                            timeout_s: float | None = None) -> DataFrame:
-    """Run a streaming aggregation in ``update`` mode into a changelog and return
-    the current value per key (read from the changelog, not the stream)."""
+    """Drain the input through a streaming aggregation (``availableNow``) and
+    return the current value per key, read from the changelog."""
     out = out_dir or scratch_dir(spark, f"{name}-changelog")
     ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
-    init_changelog(spark, out, agg.schema)
-    query = _start(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out)),
-                   ckpt, name, available_now, processing_time, spark, no_data_batches=False)
-    if available_now:
-        run_to_end(query, timeout_s)
+    query = start_update_aggregation(spark, agg, name, out, ckpt, available_now=True)
+    run_to_end(query, timeout_s)
     return latest_rows(spark, out, agg.schema, keys)
 
 
-def run_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str | None = None,
-               checkpoint: str | None = None, available_now: bool = True,
-               processing_time: str | None = None, timeout_s: float | None = None,
-               emits_on_watermark: bool = False) -> DataFrame:
-    """Run an ``append``-mode stream into a Parquet folder (exactly-once through the
-    file sink's own log) and return what the folder holds.
+def start_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str,
+                 checkpoint: str, available_now: bool = False,
+                 processing_time: str | None = "10 seconds",
+                 emits_on_watermark: bool = False) -> StreamingQuery:
+    """Start an ``append``-mode stream into a Parquet folder (exactly-once through
+    the file sink's own log). Returns the running query.
 
     ``emits_on_watermark`` marks aggregations that output a window only when the
-    watermark passes it; they keep the final watermark-only micro-batch.
+    watermark passes it; a draining run of such a stream keeps the final
+    watermark-only micro-batch.
     """
+    return _start(stream.writeStream.outputMode("append").format("parquet")
+                  .option("path", out_dir), checkpoint, name, available_now, processing_time,
+                  spark, no_data_batches=emits_on_watermark or not available_now)
+
+
+def run_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str | None = None,
+               checkpoint: str | None = None, timeout_s: float | None = None,
+               emits_on_watermark: bool = False) -> DataFrame:
+    """Drain the input through an ``append``-mode stream and return what the
+    output folder holds."""
     out = out_dir or scratch_dir(spark, f"{name}-output")
     ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
-    query = _start(stream.writeStream.outputMode("append").format("parquet").option("path", out),
-                   ckpt, name, available_now, processing_time, spark,
-                   no_data_batches=emits_on_watermark)
-    if available_now:
-        run_to_end(query, timeout_s)
+    query = start_append(spark, stream, name, out, ckpt, available_now=True,
+                         emits_on_watermark=emits_on_watermark)
+    run_to_end(query, timeout_s)
     return spark.read.schema(stream.schema).parquet(out)
 
 
@@ -139,17 +156,20 @@ def sliding_counts(messages: DataFrame, keys: list[str], size: str = SLIDING_SIZ
                     F.col("window.end").alias("window_end"), *keys, "n"))
 
 
-def _lines(stream: DataFrame) -> DataFrame:
+def line_messages(stream: DataFrame) -> DataFrame:
+    """Messages of the ``lines`` topic, each once."""
     return once_each_stream(stream.where(F.col("topic") == "lines"))
 
 
-def _searches(stream: DataFrame) -> DataFrame:
+def search_messages(stream: DataFrame) -> DataFrame:
+    """Valid searches (``msg_time``, ``user``, ``keyword``), each message once."""
     msgs = once_each_stream(valid_topic_messages(stream, "searches", 2))
     return msgs.select("msg_time", F.get("fields", 0).alias("user"),
                        F.get("fields", 1).alias("keyword"))
 
 
-def _product_clicks(stream: DataFrame) -> DataFrame:
+def product_click_messages(stream: DataFrame) -> DataFrame:
+    """Valid product clicks (``msg_time``, ``product``, ``category``), each message once."""
     msgs = once_each_stream(valid_topic_messages(stream, "product_clicks", 3))
     return msgs.select("msg_time", F.get("fields", 1).alias("product"),
                        F.get("fields", 2).alias("category"))
@@ -162,7 +182,7 @@ def stream_running_word_count(spark: SparkSession, data_dir: str,
     """Running word counts over the ``lines`` topic; pass the same ``checkpoint``
     and ``out_dir`` again to resume a stopped job without losing or recounting."""
     stream = topic_stream(spark, data_dir, max_files_per_trigger)
-    return run_update_aggregation(spark, running_word_counts(_lines(stream)), ["word"],
+    return run_update_aggregation(spark, running_word_counts(line_messages(stream)), ["word"],
                                   "running_word_count", out_dir, checkpoint)
 
 
@@ -170,7 +190,7 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str, size: str = "5 s
                             out_dir: str | None = None, checkpoint: str | None = None
                             ) -> DataFrame:
     """Word counts per five-second event-time interval, restarting each interval."""
-    agg = tumbling_word_counts(_lines(topic_stream(spark, data_dir)), size)
+    agg = tumbling_word_counts(line_messages(topic_stream(spark, data_dir)), size)
     return run_update_aggregation(spark, agg, ["window_start", "window_end", "word"],
                                   "batch_word_count", out_dir, checkpoint)
 
@@ -179,7 +199,7 @@ def stream_sliding_search_count(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None, checkpoint: str | None = None
                                 ) -> DataFrame:
     """Searches per keyword over the last minute, every ten seconds."""
-    agg = sliding_counts(_searches(topic_stream(spark, data_dir)), ["keyword"])
+    agg = sliding_counts(search_messages(topic_stream(spark, data_dir)), ["keyword"])
     return run_update_aggregation(spark, agg, ["window_start", "window_end", "keyword"],
                                   "sliding_search_count", out_dir, checkpoint)
 
@@ -202,7 +222,7 @@ def stream_hot_products(spark: SparkSession, data_dir: str, n: int = 3,
                         out_dir: str | None = None, checkpoint: str | None = None
                         ) -> DataFrame:
     """The ``n`` most clicked products per category and sliding window."""
-    agg = sliding_counts(_product_clicks(topic_stream(spark, data_dir)),
+    agg = sliding_counts(product_click_messages(topic_stream(spark, data_dir)),
                          ["category", "product"])
     counts = run_update_aggregation(spark, agg,
                                     ["window_start", "window_end", "category", "product"],
@@ -267,7 +287,7 @@ def stream_word_count_snapshots(spark: SparkSession, data_dir: str, url: str, ta
     with the batch id to a database table; a retried batch replaces its own rows."""
     from loglens.streaming.sinks import jdbc_snapshot_writer
     stream = topic_stream(spark, data_dir, max_files_per_trigger)
-    counts = running_word_counts(_lines(stream))
+    counts = running_word_counts(line_messages(stream))
     writer = jdbc_snapshot_writer(url, table, properties,
                                   column_types="word VARCHAR(4000)")
     ckpt = checkpoint or scratch_dir(spark, "word_count_snapshots-checkpoint")

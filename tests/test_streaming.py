@@ -174,3 +174,23 @@ def test_compacted_changelog_reads_like_the_full_log(spark, tmp_dir):
     quick = sorted(tuple(r) for r in latest_rows(spark, log_dir, schema, ["word"],
                                                   snapshot, upto).collect())
     assert full == quick == [("a", 3), ("b", 4), ("c", 1)]
+
+
+def test_a_continuous_query_serves_current_counts(spark, tmp_dir):
+    from loglens.streaming.sinks import latest_rows
+    from loglens.streaming.sources import topic_stream
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    write_records(src, 0, [line(0, 1, "a b")])
+    agg = jobs.running_word_counts(jobs.once_each_stream(topic_stream(spark, src)))
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    query = jobs.start_update_aggregation(spark, agg, "continuous_test", out, ckpt,
+                                          processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert as_dict(latest_rows(spark, out, agg.schema, ["word"])) == {"a": 1, "b": 1}
+        write_records(src, 1, [line(1, 2, "b c"), line(0, 1, "a b")])
+        query.processAllAvailable()
+        assert as_dict(latest_rows(spark, out, agg.schema, ["word"])) == {"a": 1, "b": 2, "c": 1}
+    finally:
+        query.stop()
