@@ -107,7 +107,8 @@ def section_day_grid(access: DataFrame, work_dir: str | None = None) -> DataFram
 
     One aggregation per (day, section) feeds all three parts: the distinct days,
     the distinct sections (two small dimension lists whose product is the
-    grid) and the counts left-joined onto the grid; its shuffle is shared.
+    grid) and the counts left-joined onto the grid. The aggregate is small and
+    is written once, so the table is scanned once.
     """
     counts = materialized(access.groupBy("access_date", "section").agg(
         F.count_if(F.col("action") == VIEW).alias("pv")), "section-day-counts", work_dir)
@@ -262,26 +263,32 @@ def previous_day_page_pv(spark: SparkSession, data_dir: str,
 
 
 def daily_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct known users per day."""
     return daily_uv(read_table(spark, data_dir, "news_access"))
 
 
 def approx_page_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct known viewers per (day, page)."""
     return approx_page_uv(read_table(spark, data_dir, "news_access"))
 
 
 def section_day_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View counts for every (day, section) pair, zeros included."""
     return section_day_grid(read_table(spark, data_dir, "news_access"))
 
 
 def pages_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All viewed pages of each known user as one sorted list."""
     return pages_per_user(read_table(spark, data_dir, "news_access"))
 
 
 def late_filed_access_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing day, the share of rows whose access time is on another day."""
     return late_filed_access_share(read_table(spark, data_dir, "news_access"))
 
 
 def hourly_page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View rows per UTC clock hour and page."""
     return hourly_page_views(read_table(spark, data_dir, "news_access"))
 
 

@@ -298,22 +298,27 @@ def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ table shortcuts
 def device_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed records of the device log in ``data_dir``."""
     return parse_device_log(read_table(spark, data_dir, "device_log")).valid
 
 
 def search_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed records of the search log in ``data_dir``."""
     return parse_search_log(read_table(spark, data_dir, "search_log")).valid
 
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed records of the purchase log in ``data_dir``."""
     return parse_purchase_log(read_table(spark, data_dir, "purchase_log")).valid
 
 
 def student_info_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid (name, age) rows of the student info lines in ``data_dir``."""
     return parse_student_infos(read_table(spark, data_dir, "student_infos")).valid
 
 
 def score_doc_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, score) rows of the parseable score documents in ``data_dir``."""
     return parse_score_docs(read_table(spark, data_dir, "student_scores")).valid
 
 

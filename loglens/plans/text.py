@@ -23,6 +23,7 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every token over all text lines."""
     return word_count(read_table(spark, data_dir, "text_lines"))
 
 
