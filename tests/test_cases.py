@@ -267,3 +267,29 @@ def test_device_sessions_match_a_brute_force_split(spark):
     want = sorted((s[0][1], s[0][0], s[-1][0], len(s), sum(r[2] for r in s), sum(r[3] for r in s))
                   for s in expected)
     assert got == want
+
+
+def test_date_helpers_handle_edges(spark):
+    from loglens.functions.dates import previous_day, utc_day_of_epoch_millis
+    got = spark.range(1).select(previous_day("2024-03-01").alias("a"),
+                                previous_day("2026-01-01").alias("b")).first()
+    assert (got["a"], got["b"]) == ("2024-02-29", "2025-12-31")
+    ms = spark.createDataFrame([(0,), (86_399_999,), (86_400_000,), (-1,), (1772323210702,)],
+                               "ms bigint")
+    days = [r[0] for r in ms.select(utc_day_of_epoch_millis(F.col("ms"))).collect()]
+    assert days == [dt.date(1970, 1, 1), dt.date(1970, 1, 1), dt.date(1970, 1, 2),
+                    dt.date(1969, 12, 31), dt.date(2026, 3, 1)]
+
+
+def test_rounded_ratio_stays_exact_for_large_counts(spark):
+    big = 10 ** 15
+    df = spark.createDataFrame([(big + 5, 2 * big), (2 * big - 1, 2 * big)], "n bigint, d bigint")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("n"), F.col("d"))).collect()]
+    assert got == [Decimal("0.50"), Decimal("1.00")]
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from loglens.session import scratch_dir
+    base = spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch_dir(spark, "x"), scratch_dir(spark, "x")
+    assert first.startswith(base.rstrip("/") + "/") and first != second
