@@ -178,3 +178,18 @@ def test_sorted_device_records_are_in_numeric_order(spark, sf001):
     desc = [(r["up"], r["down"]) for r in
             traffic.sorted_device_records_job(spark, sf001, ascending=False).collect()]
     assert desc == sorted(desc, reverse=True)
+
+
+def test_daily_device_sums_add_up_to_device_totals(spark, sf001):
+    daily = traffic.device_daily_traffic_job(spark, sf001).groupBy("device_id").agg(
+        F.sum("up").alias("up"), F.sum("down").alias("down"))
+    totals = traffic.device_total_traffic_job(spark, sf001).select("device_id", "up", "down")
+    assert same_bag(rows_of(daily), rows_of(totals))
+
+
+def test_exported_word_counts_parse_back(spark, sf001, tmp_dir):
+    lines = text.export_word_counts_text_job(spark, sf001, out_dir=f"{tmp_dir}/wc")
+    parsed = lines.select(
+        F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 1).alias("word"),
+        F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 2).cast("bigint").alias("n"))
+    assert same_bag(rows_of(parsed), rows_of(text.word_count_job(spark, sf001)))
