@@ -194,3 +194,17 @@ def test_a_continuous_query_serves_current_counts(spark, tmp_dir):
         assert as_dict(latest_rows(spark, out, agg.schema, ["word"])) == {"a": 1, "b": 2, "c": 1}
     finally:
         query.stop()
+
+
+def test_backfill_equals_the_streamed_blacklist_filter(spark, sf001):
+    from helpers import rows_of, same_bag
+    from loglens.plans.topics import ad_click_blacklist_backfill_job
+    assert same_bag(rows_of(ad_click_blacklist_backfill_job(spark, sf001)),
+                    rows_of(jobs.stream_ad_click_blacklist(spark, sf001)))
+
+
+def test_interval_counts_add_up_to_running_counts(spark, sf001):
+    from helpers import rows_of, same_bag
+    intervals = jobs.stream_batch_word_count(spark, sf001).groupBy("word").agg(
+        F.sum("n").alias("n"))
+    assert same_bag(rows_of(intervals), rows_of(jobs.stream_running_word_count(spark, sf001)))
