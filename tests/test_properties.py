@@ -193,3 +193,13 @@ def test_exported_word_counts_parse_back(spark, sf001, tmp_dir):
         F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 1).alias("word"),
         F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 2).cast("bigint").alias("n"))
     assert same_bag(rows_of(parsed), rows_of(text.word_count_job(spark, sf001)))
+
+
+def test_counts_sum_to_their_totals(spark, sf001):
+    freq = text.line_frequency_job(spark, sf001).agg(F.sum("n")).first()[0]
+    assert freq == read_table(spark, sf001, "text_lines").count()
+    pairs = search.distinct_user_days_job(spark, sf001).count()
+    from loglens.plans.records import search_records
+    daily = (search_records(spark, sf001).groupBy("search_date")
+             .agg(F.countDistinct("user").alias("u")).agg(F.sum("u")).first()[0])
+    assert pairs == daily
