@@ -132,3 +132,8 @@ def test_ordered_outputs_follow_their_order(spark, sf001):
     for name in ("page_pv", "page_uv", "section_pv"):
         job, sql = BATCH[name]
         assert rows_of(job(spark, sf001)) == sql_rows(con, sql)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    _check(spark, odd_dir, *STREAMS[name])
