@@ -3,6 +3,7 @@ datasets, day-by-day appends and a cached table reused by two actions."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +35,24 @@ def partitioned_access_write_job(spark: SparkSession, data_dir: str,
     return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
 
 
+def _days_present(spark: SparkSession, target: str) -> set[str]:
+    """Days already in ``target`` (empty when the folder does not exist yet)."""
+    try:
+        existing = spark.read.schema(schema_of("news_access")).parquet(target)
+        return {r["access_date"] for r in existing.select("access_date").distinct().collect()}
+    except AnalysisException:
+        return set()
+
+
 def append_daily_batches_job(spark: SparkSession, data_dir: str,
                              target: str | None = None) -> DataFrame:
     """Build a dataset by appending one day of access rows at a time, oldest first.
 
     The table is first staged once by day, so each daily append reads only its
     own day folder (partition pruning) instead of rescanning the whole table.
-    The list of days is the only thing brought to the Spark driver: one short string
-    per day.
+    Each append commits as a whole, and days already in ``target`` are skipped,
+    so a rerun after a failure continues where it stopped. The lists of days
+    are the only things brought to the Spark driver: one short string per day.
     """
     access = read_table(spark, data_dir, "news_access")
     stage = scratch_dir(spark, "access-staged-by-day")
@@ -49,9 +60,11 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
     staged = parquet_scan(spark, stage, schema=schema_of("news_access"))
     days = sorted(r["access_date"] for r in staged.select("access_date").distinct().collect())
     out = target or scratch_dir(spark, "access-appended")
+    done = _days_present(spark, out) if target else set()
     for day in days:
-        parquet_append(staged.where(F.col("access_date") == day).select(*access.columns), out)
-    if not days:
+        if day not in done:
+            parquet_append(staged.where(F.col("access_date") == day).select(*access.columns), out)
+    if not days and not done:
         access.limit(0).write.mode("append").parquet(out)
     return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
 

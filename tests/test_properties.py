@@ -203,3 +203,12 @@ def test_counts_sum_to_their_totals(spark, sf001):
     daily = (search_records(spark, sf001).groupBy("search_date")
              .agg(F.countDistinct("user").alias("u")).agg(F.sum("u")).first()[0])
     assert pairs == daily
+
+
+def test_daily_appends_resume_without_duplicates(spark, sf001, tmp_dir):
+    from loglens.plans.storage import append_daily_batches_job
+    target = f"{tmp_dir}/appended"
+    first = rows_of(append_daily_batches_job(spark, sf001, target=target))
+    again = rows_of(append_daily_batches_job(spark, sf001, target=target))
+    assert same_bag(first, again)
+    assert len(again) == read_table(spark, sf001, "news_access").count()
