@@ -22,6 +22,8 @@ from loglens.operators.partitioning import materialized
 HASHES, BATCH, MISS = 150, 25, 1e-5
 #: Up to so many rows of at most 40 bytes are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Sets and shingles of a group that one task compares with each other, or with as many again.
+GROUP_SETS, GROUP_SHINGLES = 1_500, 1_500_000
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None] | np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None]
@@ -113,11 +115,9 @@ def _plausible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
             .select("a", "b", "one", "two").mapInArrow(run, "a binary, b binary"))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach ``percent``, compared as whole numbers."""
-    pairs = materialized(_plausible(pairs, classes, percent / 100), "plausible-pairs")
-    ids = pairs.select("a").union(pairs.select("b")).distinct()
-    wanted = materialized(ids.toDF("set_id").join(classes, "set_id").select("set_id", "member"), "compared-texts")
+def _full_sets(ids: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """``set_id`` and ``shingles``, the whole set, for the classes in ``ids``: read from one text of each."""
+    wanted = materialized(ids.distinct().join(classes, "set_id").select("set_id", "member"), "compared-texts")
     small = wanted.count() <= BROADCAST_ROWS
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,13 +127,19 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
                 found = [shingle_set(t.as_py(), width).tobytes() for t in part.column("text")]
                 own = [xxhash.xxh3_128_digest(s) == i.as_py() for s, i in zip(found, part.column("set_id"), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(found, pa.binary())],
-                                                 ["set_id", "shingles"]).filter(pa.array(own))
+                                                 ["set_id", "shingles"]).filter(pa.array(own, pa.bool_()))
 
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if small else wanted,
                                                F.expr("doc_id <=> member"))
     # a repeated id may bring several texts, and repeated rows the same one twice
-    full = materialized(texts.select("set_id", "text").mapInArrow(sets, "set_id binary, shingles binary"), "shingle-sets")
-    full = full.dropDuplicates(["set_id"])
+    return materialized(texts.select("set_id", "text").mapInArrow(sets, "set_id binary, shingles binary")
+                        .dropDuplicates(["set_id"]), "shingle-sets")
+
+
+def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach ``percent``, compared as whole numbers."""
+    pairs = materialized(_plausible(pairs, classes, percent / 100), "plausible-pairs")
+    full = _full_sets(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")), docs, classes, width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,6 +155,57 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, pe
             .select("a", "b", "one", "two").mapInArrow(compare, "a binary, b binary"))
 
 
+def joined_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the number of the first one that a chain of similar sets leads to.
+
+    All intersections come from products of membership matrices, some thousand shingles
+    at a time; shingles of a single set can't be shared and are left out.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shingle = owner[count[shingle] > 1], shingle[count[shingle] > 1]
+    _, shingle = np.unique(shingle, return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 4_096):
+        low, high = np.searchsorted(shingle, [start, start + 4_096])
+        has = np.zeros((len(sets), 4_096), np.float32)
+        has[owner[low:high], shingle[low:high] - start] = 1
+        shared += has @ has.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(similar, True)
+    first, before = np.arange(len(sets)), None
+    while before is None or (first != before).any():
+        before, first = first, np.where(similar, first, len(sets)).min(1)
+    return first
+
+
+def _links_inside(groups: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the classes of each group (``hub``, ``set_id``, ``n_shingles``) by full comparison.
+
+    No pair leaves the task that compares it: a class is linked to the first one that it
+    is joined with. Groups of over ``GROUP_SETS`` sets or ``GROUP_SHINGLES`` shingles are
+    cut into parts, and each two parts meet in a task of their own.
+    """
+    parts = groups.groupBy("hub").agg(F.ceil(F.greatest(
+        F.count("*") / GROUP_SETS, F.sum("n_shingles") / GROUP_SHINGLES)).cast("int").alias("parts"))
+    own, other = F.col("own"), F.col("other")
+    dealt = (groups.join(parts, "hub").withColumn("own", F.expr("pmod(xxhash64(set_id), parts)").cast("int"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+             .select("hub", "set_id", F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    full = _full_sets(groups.select("set_id"), docs, classes, width)
+
+    def join(table: pa.Table) -> pa.Table:
+        names = table.column("set_id").combine_chunks()
+        first = joined_sets([np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")], percent)
+        moved = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": names.take(pa.array(first[moved])), "b": names.take(pa.array(moved))})
+
+    return dealt.join(full, "set_id").groupBy("hub", "i", "j").applyInArrow(join, "a binary, b binary")
+
+
 def _similar_sizes(one: Column, two: Column, percent: int) -> Column:
     return F.least(one, two) * 100 >= F.greatest(one, two) * percent
 
@@ -162,9 +219,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Repeated rows belong together; a null doc_id is never a component's smallest unless
     all are null, and then ``kept`` is true.
 
-    A bucket of equal bands is first compared with one of its members only. Where that
-    leaves several components in a bucket, all pairs between components follow, so no
-    link between groups is lost while a large group of copies costs one comparison each.
+    A bucket of equal bands is first compared with one of its members, the hub, only.
+    Where that leaves several components around a hub, their sets are compared in full
+    inside tasks of a bounded size, so no link is lost, while a large group of copies
+    costs one comparison each.
     """
     sketches = materialized(_sketches(docs, width), "sketches")
     classes = materialized(
@@ -185,16 +243,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = materialized(_links(first, docs, classes, width, percent), "links")
     roots = connected_components(links)
 
-    # what is left in a bucket: members of different components that were not compared with its hub
-    open_ = (members.where("members > 2 AND set_id <> hub").join(roots, F.col("set_id") == F.col("node"), "left")
-             .select("bucket", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root")))
-    split = open_.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
-    open_ = materialized(open_.join(split, "bucket", "left_semi"), "open-buckets")
-    x, y = open_.alias("x"), open_.alias("y")
-    second = (x.join(y, F.expr("x.bucket = y.bucket AND x.root < y.root"))
-              .where(_similar_sizes(F.col("x.n_shingles"), F.col("y.n_shingles"), percent))
-              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    more = materialized(_links(second, docs, classes, width, percent), "links")
+    # what is left: classes that shared a hub but are in different components
+    open_ = (members.where("members > 2 AND set_id <> hub").select("hub", "set_id", "n_shingles").distinct()
+             .join(roots, F.col("set_id") == F.col("node"), "left")
+             .withColumn("root", F.coalesce("root", "set_id")))
+    split = open_.groupBy("hub").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+    groups = materialized(open_.join(split, "hub", "left_semi").select("hub", "set_id", "n_shingles"), "open-groups")
+    more = materialized(_links_inside(groups, docs, classes, width, percent), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
