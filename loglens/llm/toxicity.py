@@ -44,15 +44,10 @@ def _parts(word: str) -> set[str]:
 
 def _document_counts(texts: list[str], among: Counter | None = None) -> Counter:
     """In how many texts each word part occurs; given ``among``, of those parts only."""
-    known: dict[str, tuple[str, ...]] = {}
     counts: Counter = Counter()
     for text in texts:
-        found: set[str] = set()
-        for word in set(text.split()):
-            if word not in known:
-                known[word] = tuple(p for p in _parts(word) if among is None or p in among)
-            found.update(known[word])
-        counts.update(found)
+        found = set().union(*map(_parts, set(text.split())))
+        counts.update(found if among is None else (p for p in found if p in among))
     return counts
 
 
@@ -116,8 +111,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, toxic_at_most: int = 2_000, unlabelled_at_most: int = 4_000,
-             longest: int = 20_000) -> Model:
+def train_on(docs: DataFrame, labels: DataFrame, toxic_at_most: int = 1_500, unlabelled_at_most: int = 4_000,
+             longest: int = 10_000) -> Model:
     """Train on a bounded sample: so many confirmed toxic and unlabelled documents, none
     longer than ``longest`` characters.
 
