@@ -46,18 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a raw table folder as a stream of Parquet files.
+    """Read a raw table, one Parquet file or a folder of them, as a stream.
 
-    A single file is not a valid stream source, so the folder is watched and a
-    glob keeps only the table's own files (``name.parquet`` and any later
-    ``name-*.parquet``). New files landing later are picked up by the next
-    micro-batch.
+    Files that land in the folder later are picked up by the next micro-batch. A
+    table that isn't there is an error. A single file is only a valid stream source
+    as a pattern, so the last letter of the path is given as a one-letter choice.
     """
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    path = table_path(data_dir, name)
+    spark.read.schema(schema_of(name)).parquet(path)  # fails if nothing is there
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 # Spark SQL type of each Python field type a record class may use.
@@ -84,7 +84,8 @@ def typed_records(lines: DataFrame, record_type: type, line_col: str = "line",
     """Delimited text lines as typed rows of ``record_type`` (fields by position).
 
     A field that does not fit its type becomes null rather than failing the job.
+    Quotes are ordinary characters.
     """
     parsed: Column = F.from_csv(F.col(line_col), record_schema(record_type),
-                                {"sep": sep, "mode": "PERMISSIVE"})
+                                {"sep": sep, "mode": "PERMISSIVE", "quote": ""})
     return lines.select(parsed.alias("_r")).select("_r.*")

@@ -16,6 +16,8 @@ one emission per window once the watermark passes its end, late rows dropped.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,8 +32,9 @@ from loglens.streaming.sinks import (changelog_writer, init_changelog, latest_ro
                                      run_to_end)
 from loglens.streaming.sources import folder_lines, topic_stream
 
-# Most a message may lag behind newer ones and still be counted.
-MAX_LATENESS = "30 minutes"
+# Messages may lag up to 30 minutes behind newer ones; the watermark drops what is as old
+# as itself, so it stays a minute further back.
+MAX_LATENESS = "31 minutes"
 SLIDING_SIZE, SLIDING_SLIDE = "60 seconds", "10 seconds"
 
 
@@ -52,6 +55,7 @@ def line_tokens(lines: DataFrame, line_col: str = "msg_value") -> DataFrame:
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool,
@@ -60,23 +64,35 @@ def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now:
     """Start a query. With ``no_data_batches=False`` a draining run skips the extra
     micro-batch that only advances the watermark (it evicts state and, outside
     append-mode aggregations, emits nothing). The setting is read when the
-    query starts, so the session's own value is restored right after."""
+    query starts, so the session's own value is restored right after; queries of
+    this module that need the extra batch don't start in between."""
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if no_data_batches or spark is None or not available_now:
-        return writer.start()
-    before = spark.conf.get(NO_DATA_BATCHES, None)
-    spark.conf.set(NO_DATA_BATCHES, "false")
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(NO_DATA_BATCHES)
-        else:
-            spark.conf.set(NO_DATA_BATCHES, before)
+    with _STARTING:
+        if no_data_batches or spark is None or not available_now:
+            return writer.start()
+        before = spark.conf.get(NO_DATA_BATCHES, None)
+        spark.conf.set(NO_DATA_BATCHES, "false")
+        try:
+            return writer.start()
+        finally:
+            if before is None:
+                spark.conf.unset(NO_DATA_BATCHES)
+            else:
+                spark.conf.set(NO_DATA_BATCHES, before)
+
+
+def _locations(spark: SparkSession, name: str, kind: str, out_dir: str | None,
+               checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders. A checkpoint without an output folder gets one
+    beside it, so resuming with the checkpoint alone finds the earlier output."""
+    if checkpoint and not out_dir:
+        out_dir = f"{checkpoint.rstrip('/')}-{kind}"
+    return (out_dir or scratch_dir(spark, f"{name}-{kind}"),
+            checkpoint or scratch_dir(spark, f"{name}-checkpoint"))
 
 
 def start_update_aggregation(spark: SparkSession, agg: DataFrame, name: str, out_dir: str,
@@ -96,8 +112,7 @@ def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str],
                            timeout_s: float | None = None) -> DataFrame:
     """Drain the input through a streaming aggregation (``availableNow``) and
     return the current value per key, read from the changelog."""
-    out = out_dir or scratch_dir(spark, f"{name}-changelog")
-    ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
+    out, ckpt = _locations(spark, name, "changelog", out_dir, checkpoint)
     query = start_update_aggregation(spark, agg, name, out, ckpt, available_now=True)
     run_to_end(query, timeout_s)
     return latest_rows(spark, out, agg.schema, keys)
@@ -124,8 +139,7 @@ def run_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str |
                emits_on_watermark: bool = False) -> DataFrame:
     """Drain the input through an ``append``-mode stream and return what the
     output folder holds."""
-    out = out_dir or scratch_dir(spark, f"{name}-output")
-    ckpt = checkpoint or scratch_dir(spark, f"{name}-checkpoint")
+    out, ckpt = _locations(spark, name, "output", out_dir, checkpoint)
     query = start_append(spark, stream, name, out, ckpt, available_now=True,
                          emits_on_watermark=emits_on_watermark)
     run_to_end(query, timeout_s)
@@ -180,7 +194,7 @@ def stream_running_word_count(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None, checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts over the ``lines`` topic; pass the same ``checkpoint``
-    and ``out_dir`` again to resume a stopped job without losing or recounting."""
+    (and ``out_dir``, if one was given) again to resume a stopped job without losing or recounting."""
     stream = topic_stream(spark, data_dir, max_files_per_trigger)
     return run_update_aggregation(spark, running_word_counts(line_messages(stream)), ["word"],
                                   "running_word_count", out_dir, checkpoint)
@@ -234,11 +248,12 @@ def stream_hot_products(spark: SparkSession, data_dir: str, n: int = 3,
 
 def stream_watermarked_search_count(spark: SparkSession, data_dir: str,
                                     delay: str = "2 minutes", out_dir: str | None = None,
-                                    checkpoint: str | None = None) -> DataFrame:
+                                    checkpoint: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Sliding one-minute search counts emitted once per window when the watermark
     (newest event time minus ``delay``) passes the window's end; messages older
     than the watermark are dropped. Windows still open at the end are not emitted."""
-    stream = topic_stream(spark, data_dir, max_files_per_trigger=1)
+    stream = topic_stream(spark, data_dir, max_files_per_trigger)
     msgs = valid_topic_messages(stream, "searches", 2).withWatermark("msg_time", delay)
     msgs = msgs.dropDuplicatesWithinWatermark(list(MESSAGE_IDENTITY))
     agg = sliding_counts(msgs.select("msg_time", F.get("fields", 1).alias("keyword")),

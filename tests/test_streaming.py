@@ -27,8 +27,9 @@ TOPIC_SCHEMA = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()
 def write_records(folder: str, part: int, rows: list[tuple]) -> None:
     cols = list(zip(*rows)) if rows else [[] for _ in TOPIC_SCHEMA]
     table = pa.table({f.name: list(c) for f, c in zip(TOPIC_SCHEMA, cols)}, schema=TOPIC_SCHEMA)
-    name = "topic_records.parquet" if part == 0 else f"topic_records-{part:04d}.parquet"
-    path = os.path.join(folder, name)
+    table_dir = os.path.join(folder, "topic_records.parquet")
+    os.makedirs(table_dir, exist_ok=True)
+    path = os.path.join(table_dir, f"part-{part:04d}.parquet")
     pq.write_table(table, path)
     # files arrive in part order: give each a distinct modification time
     stamp = 1_700_000_000 + 10 * part
@@ -90,7 +91,7 @@ def test_watermarked_count_drops_rows_behind_the_watermark(spark, tmp_dir):
     write_records(tmp_dir, 0, [search(0, 0, "u1", "kw"), search(1, 600, "u2", "kw")])
     write_records(tmp_dir, 1, [search(3, 1200, "u4", "kw")])
     write_records(tmp_dir, 2, [search(2, 5, "u3", "kw")])
-    out = jobs.stream_watermarked_search_count(spark, tmp_dir, delay="2 minutes")
+    out = jobs.stream_watermarked_search_count(spark, tmp_dir, delay="2 minutes", max_files_per_trigger=1)
     starts = {r["window_start"].replace(tzinfo=None): r["n"] for r in out.collect()}
     base = T0.replace(tzinfo=None)
     # Spark drops rows older than the previous batch's watermark (8 minutes here
@@ -208,3 +209,23 @@ def test_interval_counts_add_up_to_running_counts(spark, sf001):
     intervals = jobs.stream_batch_word_count(spark, sf001).groupBy("word").agg(
         F.sum("n").alias("n"))
     assert same_bag(rows_of(intervals), rows_of(jobs.stream_running_word_count(spark, sf001)))
+
+
+def test_table_streams_alike_as_file_and_as_folder(spark, tmp_dir):
+    rows = [line(i, i, f"w{i % 3} x") for i in range(12)]
+    for part in range(3):
+        write_records(os.path.join(tmp_dir, "folder"), part, rows[part::3])
+    write_records(os.path.join(tmp_dir, "all"), 0, rows)
+    os.makedirs(os.path.join(tmp_dir, "file"))
+    os.rename(os.path.join(tmp_dir, "all", "topic_records.parquet", "part-0000.parquet"),
+              os.path.join(tmp_dir, "file", "topic_records.parquet"))
+    got = [as_dict(jobs.stream_running_word_count(spark, os.path.join(tmp_dir, d))) for d in ("folder", "file")]
+    assert got[0] == got[1] == {"w0": 4, "w1": 4, "w2": 4, "x": 12}
+
+
+def test_message_half_an_hour_late_is_counted_and_checkpoint_alone_resumes(spark, tmp_dir):
+    src, ckpt = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "ckpt")
+    for part, row in enumerate([line(0, 0, "a"), line(1, 1800, "b"), line(2, 0, "c")]):
+        write_records(src, part, [row])
+        last = as_dict(jobs.stream_running_word_count(spark, src, checkpoint=ckpt))
+    assert last == {"a": 1, "b": 1, "c": 1}
