@@ -145,23 +145,24 @@ def parse_student_infos(lines: DataFrame, line_col: str = "line") -> Parsed:
 
 
 # Declared read schema of a score document: both fields are read as variants so
-# their JSON types can be checked exactly; ``_bad`` receives text that is not a
-# JSON object.
-SCORE_DOC_READ_SCHEMA = "name variant, score variant, _bad string"
+# their JSON types can be checked exactly. The text is read as the only element of an
+# array, so that anything after the first object is an error.
+SCORE_DOC_READ_SCHEMA = "array<struct<name: variant, score: variant>>"
 
 
 def parse_score_docs(docs: DataFrame, doc_col: str = "doc") -> Parsed:
     """JSON Lines score documents: ``name`` when a JSON string, ``score`` when a
     JSON integer, else null; documents that are not one JSON object are rejected."""
-    j = F.from_json(F.col(doc_col), SCORE_DOC_READ_SCHEMA,
-                    {"columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE"})
-    typed = docs.select(F.col(doc_col), j.alias("_j"))
+    text = F.btrim(F.col(doc_col), F.lit(" \t\r\n"))
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), SCORE_DOC_READ_SCHEMA,
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    is_object = text.startswith("{") & text.endswith("}") & (F.size(one) == 1)
+    typed = docs.select(F.col(doc_col), F.when(is_object, F.get(one, F.lit(0))).alias("_j"))
     tagged = typed.select(
         F.col(doc_col),
         json_string_field(F.col("_j.name")).alias("name"),
         json_integer_field(F.col("_j.score")).alias("score"),
-        _first_failure((F.col("_j").isNull() | F.col("_j._bad").isNotNull(),
-                        "not_a_json_object")).alias(REASON),
+        _first_failure((F.col("_j").isNull(), "not_a_json_object")).alias(REASON),
     )
     return Parsed(tagged, ("name", "score"), doc_col)
 

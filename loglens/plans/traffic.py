@@ -6,7 +6,7 @@ wrap around silently; orderings compare true numeric values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.dates import utc_day_of_epoch_millis
@@ -99,6 +99,11 @@ SESSION_GAP_MS = 30 * 60 * 1000     # a pause longer than this starts a new sess
 SESSION_BUCKET_MS = 60 * 60 * 1000  # records are first sessionised within hour buckets
 
 
+def _apart(earlier: Column, later: Column, gap_ms: int) -> Column:
+    """Whether two times are more than ``gap_ms`` apart; a difference beyond 64 bits is."""
+    return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
+
+
 def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
                     bucket_ms: int = SESSION_BUCKET_MS,
                     work_dir: str | None = None) -> DataFrame:
@@ -114,10 +119,10 @@ def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
     instead of scanning and shuffling the records twice.
     """
     bucketed = records.select("device_id", "ts", "up", "down",
-                              F.floor(F.col("ts") / F.lit(bucket_ms)).alias("bucket"))
+                              F.expr(f"ts DIV {bucket_ms} - CAST(ts % {bucket_ms} < 0 AS INT)").alias("bucket"))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
     prev_ts = F.lag("ts").over(in_bucket)
-    starts = F.when(prev_ts.isNull() | (F.col("ts") - prev_ts > gap_ms), 1).otherwise(0)
+    starts = F.when(prev_ts.isNull() | _apart(prev_ts, F.col("ts"), gap_ms), 1).otherwise(0)
     cut = bucketed.withColumn("_new", starts).withColumn(
         "part", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     parts = cut.groupBy("device_id", "bucket", "part").agg(
@@ -132,7 +137,7 @@ def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
     prev_end = F.lag("session_end").over(by_start)
     edge = (parts.where(F.col("edge"))
             .withColumn("_new", F.when(prev_end.isNull() |
-                                       (F.col("session_start") - prev_end > gap_ms), 1)
+                                       _apart(prev_end, F.col("session_start"), gap_ms), 1)
                         .otherwise(0))
             .withColumn("chain", F.sum("_new").over(
                 by_start.rowsBetween(Window.unboundedPreceding, 0))))

@@ -217,17 +217,17 @@ def test_typed_records_follow_a_record_class(spark):
         age: int | None
 
     assert record_schema(Student) == "id bigint, name string, age bigint"
-    lines = lines_df(spark, ["1,leo,17", "2,marry,17", "3,jack,18", "4,tom,19", "5,ann,x"])
+    lines = lines_df(spark, ["21,Ilse,12", "22,Bo \"B\" Lund,18", "23,Oda,31", "24,Rune,x"])
     rows = typed_records(lines, Student).where(F.col("age") <= 18).collect()
-    assert [r["id"] for r in rows] == [1, 2, 3]
+    assert [(r["id"], r["name"]) for r in rows] == [(21, "Ilse"), (22, 'Bo "B" Lund')]
 
 
 def test_literal_lookup_misses_give_null(spark):
     from loglens.operators.relational import lookup_literal
-    names = spark.createDataFrame([("leo",), ("Marry",), ("jack",), ("x",)], "name string")
-    scores = {"leo": 278.5, "Marry": 290.0, "jack": 301.0}
+    names = spark.createDataFrame([("north",), ("South",), ("south",)], "name string")
+    scores = {"north": 0.25, "South": 7.0}
     got = [r[0] for r in names.select(lookup_literal("name", scores)).collect()]
-    assert got == [278.5, 290.0, 301.0, None]
+    assert got == [0.25, 7.0, None]
 
 
 def test_quarantine_writes_both_kinds_and_counts_them(spark, tmp_dir):
@@ -293,3 +293,21 @@ def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     base = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert first.startswith(base.rstrip("/") + "/") and first != second
+
+
+def test_only_single_json_objects_are_score_documents(spark):
+    from loglens.plans.records import parse_score_docs
+    good = ['{"name": "Ada", "score": 7}', ' {"score": 1.5, "x": {"y": [1]}} ', '{}']
+    bad = ['{"name": "a"} junk', '{"name": "a"}{"name": "b"}', '{"name": "a"}, {"name": "b"}', "{'name': 'a'}",
+           '{"score": NaN}', '[{"name": "a"}]', '{"name": "a"', '7', '', None]
+    docs = spark.createDataFrame([(d,) for d in good + bad], "doc string")
+    parsed = parse_score_docs(docs)
+    assert [tuple(r) for r in parsed.valid.collect()] == [("Ada", 7), (None, None), (None, None)]
+    assert parsed.rejected.count() == len(bad)
+
+
+def test_sessions_survive_far_apart_times(spark):
+    far = 2 ** 63 - 1
+    rows = [(-far, "d", 1, 1), (-far + 5, "d", 1, 1), (far, "d", 1, 1)]
+    df = spark.createDataFrame(rows, "ts bigint, device_id string, up bigint, down bigint")
+    assert sorted(r["records"] for r in traffic.device_sessions(df).collect()) == [1, 2]
