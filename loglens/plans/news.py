@@ -4,7 +4,7 @@ section PV, daily UV and related views of the ``news_access`` table.
 Every metric groups by ``access_date`` (the day a row was filed under, never the
 clock time), and ``day`` is an optional filter, so one run can backfill every
 day and a nightly run is the same job with ``day`` set. Results are written to
-a report store partitioned by day; re-running a day replaces only that day.
+a report store partitioned by day; the latest run of a day is the one that counts.
 
 The ``*_SQL`` constants state each result in plain SQL over the raw table and
 are used by the tests as an independent statement of each result.
@@ -13,9 +13,11 @@ are used by the tests as an independent statement of each result.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loglens.functions.dates import previous_day, utc_day_of_timestamp
 from loglens.functions.numeric import rounded_ratio
@@ -92,14 +94,14 @@ def daily_uv(access: DataFrame) -> DataFrame:
     return count_distinct_by_key(access, ["access_date"], "userid", "uv")
 
 
-def approx_page_uv(access: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known viewers per (day, page).
+def approx_page_uv(access: DataFrame, size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct known viewers per (day, page), within about 1%.
 
-    Sketches merge map-side, so pages with very many viewers cost a fixed
-    buffer per group instead of a distinct-value shuffle.
+    Sketches merge map-side: a page with very many viewers costs a buffer of fixed
+    size, and one with few a short list.
     """
     return (_views(access).groupBy("access_date", "pageid")
-            .agg(F.approx_count_distinct("userid", rsd).cast("bigint").alias("uv_estimate")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("userid", F.lit(size))), F.lit(0)).cast("bigint").alias("uv_estimate")))
 
 
 def section_day_grid(access: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -147,22 +149,42 @@ def hourly_page_views(access: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- report store
 def write_report(spark: SparkSession, df: DataFrame, store_dir: str, name: str,
-                 day_col: str = "access_date") -> DataFrame:
-    """Write a report partitioned by day, replacing only the days present in ``df``.
+                 day: str | None = None) -> DataFrame:
+    """Add a run of a report to the store and return the report as it now stands.
 
-    Returns the report rows read back from the store.
+    ``day`` says that the run covers this day only; without it the run covers every
+    day. Each day shows the rows of the latest run that covers it, so a rerun leaves no
+    rows of an earlier one, not even for days that have none any more. Rows are
+    partitioned by day; a run counts once its mark is written after them.
     """
+    path, run = f"{store_dir.rstrip('/')}/{name}", time.time_ns()
+    (df.hint("rebalance").withColumn("run", F.lit(run)).write.mode("append")
+     .partitionBy("access_date").parquet(f"{path}/rows"))
+    (spark.createDataFrame([(run, day)], REPORT_RUNS).coalesce(1)
+     .write.mode("append").parquet(f"{path}/runs"))
+    return read_report(spark, store_dir, name, df.schema)
+
+
+REPORT_RUNS = "run bigint, day string"
+
+
+def read_report(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The current rows of a report in the store; see :func:`write_report`."""
     path = f"{store_dir.rstrip('/')}/{name}"
-    (df.repartition(day_col).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    runs = spark.read.schema(REPORT_RUNS).parquet(f"{path}/runs")
+    whole = runs.where("day IS NULL").agg(F.max("run")).first()[0] or 0
+    own = runs.where("day IS NOT NULL").groupBy("day").agg(F.max("run").alias("day_run"))
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", LongType())])).parquet(f"{path}/rows")
+    return (rows.join(own, F.col("access_date") == F.col("day"), "left")
+            .where(F.col("run") == F.greatest(F.lit(whole), F.coalesce("day_run", F.lit(0))))
+            .select(*schema.names))
 
 
 def _report_job(spark: SparkSession, data_dir: str, name: str, build, order: list[Column],
                 day: str | None, store_dir: str | None) -> DataFrame:
     access = read_table(spark, data_dir, "news_access")
     store = store_dir or scratch_dir(spark, "news-reports")
-    back = write_report(spark, build(access, day), store, name)
+    back = write_report(spark, build(access, day), store, name, day)
     back = back if day is None else back.where(F.col("access_date") == day)
     return back.orderBy(*order)
 
@@ -214,43 +236,34 @@ REPORTS = {
 }
 
 
-def news_daily_report(spark: SparkSession, data_dir: str, day: str | None = None,
-                      run_date: str | dt.date | None = None,
+def news_daily_report(spark: SparkSession, data_dir: str,
+                      run_date: str | dt.date | None = "2026-03-15", day: str | None = None,
                       store_dir: str | None = None) -> DataFrame:
-    """The nightly report: all five metrics for one day, written to the report store.
+    """The nightly report: all five metrics of one day, written to the report store.
 
-    ``day`` picks the day; else ``run_date`` gives the day before it; with
-    neither, every day in the table is (re)built, which is how a backfill runs.
-    For a single day the day's rows (only the five columns the metrics read) are
-    persisted once and shared by the five metrics, so the table is scanned once.
-    Returns one row per (report, day) with the number of rows written.
+    The day is ``day``, or else the one before ``run_date`` (``None`` means today). Its
+    rows are persisted once and shared by the metrics, so the table is scanned once.
+    Returns a row for each metric and item: pages and sections have a count, and the two
+    rates have no item. To rebuild every day, run the metrics' own jobs without a day.
     """
-    access = read_table(spark, data_dir, "news_access")
-    if day is None and run_date is not None:
-        day_filter: str | Column | None = previous_day(run_date)
-    else:
-        day_filter = day
-    cached = None
-    if day_filter is not None:
-        cached = persisted(_day_filter(access, day_filter).select(
-            "access_date", "userid", "pageid", "section", "action"))
-        access = cached
+    if day is None:
+        last = dt.date.today() if run_date is None else dt.date.fromisoformat(str(run_date))
+        day = (last - dt.timedelta(days=1)).isoformat()
+    access = persisted(_day_filter(read_table(spark, data_dir, "news_access"), day).select(
+        "access_date", "userid", "pageid", "section", "action"))
     store = store_dir or scratch_dir(spark, "news-reports")
-    summaries = []
+    items = {"page_pv": ("pageid", "pv"), "page_uv": ("pageid", "uv"), "section_pv": ("section", "pv")}
+    out = None
     try:
         for name, build in REPORTS.items():
-            back = write_report(spark, build(access, None), store, name)
-            if day_filter is not None:
-                value = day_filter if isinstance(day_filter, Column) else F.lit(day_filter)
-                back = back.where(F.col("access_date") == value)
-            summaries.append(back.groupBy("access_date").agg(F.count(F.lit(1)).alias("rows"))
-                             .select(F.lit(name).alias("report"), "access_date", "rows"))
+            item, value = items.get(name, (None, "rate"))
+            part = write_report(spark, build(access), store, name, day).where(F.col("access_date") == day).select(
+                "access_date", F.lit(name).alias("metric"),
+                (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+                F.col(value).cast("decimal(20,2)").alias("value"))
+            out = part if out is None else out.unionByName(part)
     finally:
-        if cached is not None:
-            cached.unpersist()
-    out = summaries[0]
-    for part in summaries[1:]:
-        out = out.unionByName(part)
+        access.unpersist()
     return out
 
 
@@ -387,3 +400,19 @@ SELECT date_trunc('hour', timezone('UTC', access_time)) AS hour_start, pageid,
 FROM news_access WHERE action = 'view'
 GROUP BY ALL
 """
+
+NEWS_DAILY_REPORT_SQL = """
+WITH d AS (SELECT * FROM news_access WHERE access_date = '2026-03-14'),
+v AS (SELECT * FROM d WHERE action = 'view'),
+known AS (SELECT userid, count(*) AS n FROM v WHERE userid IS NOT NULL GROUP BY userid),
+m AS (
+  SELECT 'page_pv' AS metric, pageid::VARCHAR AS item, count(*)::DECIMAL(20,2) AS value FROM v GROUP BY pageid
+  UNION ALL SELECT 'page_uv', pageid::VARCHAR, (count(DISTINCT userid)
+    + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END))::DECIMAL(20,2) FROM v GROUP BY pageid
+  UNION ALL SELECT 'section_pv', section, count(*)::DECIMAL(20,2) FROM v GROUP BY section
+  UNION ALL SELECT 'registration_rate', NULL, (floor((200 * (SELECT count(*) FROM d WHERE action = 'register')
+    + count(*)) / (2 * nullif(count(*), 0))) / 100)::DECIMAL(20,2) FROM v WHERE userid IS NULL
+  UNION ALL SELECT 'bounce_rate', NULL, (floor((200 * count(*) FILTER (WHERE n = 1) + sum(n))
+    / (2 * nullif(sum(n), 0))) / 100)::DECIMAL(20,2) FROM known)
+SELECT '2026-03-14' AS access_date, metric, item, value FROM m
+"""

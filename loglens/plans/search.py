@@ -92,10 +92,12 @@ def daily_keyword_uv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_keyword_uv_job(spark: SparkSession, data_dir: str,
-                                rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct searching users per (day, keyword)."""
+                                size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct searching users per (day, keyword), within about 1%.
+
+    A sketch of few users is a short list, so small groups stay small in the shuffle."""
     return (search_records(spark, data_dir).groupBy("search_date", "keyword")
-            .agg(F.approx_count_distinct("user", rsd).cast("bigint").alias("uv_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user", F.lit(size))).alias("uv_estimate")))
 
 
 def distinct_user_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,18 @@ def partitioned_access_write_job(spark: SparkSession, data_dir: str,
     return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
 
 
-def _days_present(spark: SparkSession, target: str) -> set[str]:
-    """Days already in ``target`` (empty when the folder does not exist yet)."""
+def _appended(spark: SparkSession, target: str) -> DataFrame | None:
+    """What ``target`` holds already; nothing if the folder does not exist yet."""
     try:
-        existing = spark.read.schema(schema_of("news_access")).parquet(target)
-        return {r["access_date"] for r in existing.select("access_date").distinct().collect()}
-    except AnalysisException:
-        return set()
+        return spark.read.schema(schema_of("news_access")).parquet(target)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _rows_by_day(rows: DataFrame) -> dict[str, int]:
+    return {r["access_date"]: r["count"] for r in rows.groupBy("access_date").count().collect()}
 
 
 def append_daily_batches_job(spark: SparkSession, data_dir: str,
@@ -50,21 +55,27 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
 
     The table is first staged once by day, so each daily append reads only its
     own day folder (partition pruning) instead of rescanning the whole table.
-    Each append commits as a whole, and days already in ``target`` are skipped,
-    so a rerun after a failure continues where it stopped. The lists of days
-    are the only things brought to the Spark driver: one short string per day.
+    A rerun into the same ``target`` appends only the rows it lacks: days with as many
+    rows as the input are passed over, and of other days the missing rows are added, so
+    every input row is there once per occurrence. Days and their row counts are the
+    only things brought to the Spark driver.
     """
     access = read_table(spark, data_dir, "news_access")
     stage = scratch_dir(spark, "access-staged-by-day")
     partitioned_write(access, stage, ["access_date"])
     staged = parquet_scan(spark, stage, schema=schema_of("news_access"))
-    days = sorted(r["access_date"] for r in staged.select("access_date").distinct().collect())
+    counts = _rows_by_day(staged)
     out = target or scratch_dir(spark, "access-appended")
-    done = _days_present(spark, out) if target else set()
-    for day in days:
-        if day not in done:
-            parquet_append(staged.where(F.col("access_date") == day).select(*access.columns), out)
-    if not days and not done:
+    there = _appended(spark, out) if target else None
+    done = _rows_by_day(there) if there is not None else {}
+    for day in sorted(counts, key=lambda d: (d is not None, d or "")):
+        own = F.col("access_date").eqNullSafe(F.lit(day))
+        rows = staged.where(own).select(*access.columns)
+        if day in done and done[day] != counts[day]:
+            rows = rows.exceptAll(there.where(own).select(*access.columns))
+        if done.get(day) != counts[day]:
+            parquet_append(rows, out)
+    if not counts and not done:
         access.limit(0).write.mode("append").parquet(out)
     return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
 
@@ -72,7 +83,7 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
 def cached_access_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rows and view rows, both counted from one persisted copy of the
     table, which is released afterwards."""
-    access = persisted(read_table(spark, data_dir, "news_access").select("action"))
+    access = persisted(read_table(spark, data_dir, "news_access"))
     try:
         total = access.count()
         views = access.where(F.col("action") == "view").count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from helpers import duck, rows_of, same_bag, sql_rows
 from loglens.plans import news, search, text, traffic
 from loglens.sources.tables import read_table
+from loglens.sources.tables import schema_of as read_schema
 
 
 def test_sample_is_a_repeatable_sub_multiset_of_the_right_size(spark, sf001):
@@ -105,16 +106,51 @@ def test_device_json_round_trips(spark, sf001):
 
 
 def test_nightly_report_replaces_only_its_day(spark, sf001, tmp_dir):
-    full = news.news_daily_report(spark, sf001, store_dir=tmp_dir)
-    assert {r["report"] for r in full.collect()} == set(news.REPORTS)
-    before = rows_of(spark.read.parquet(f"{tmp_dir}/page_pv"))
+    want = sql_rows(duck(sf001), news.PAGE_PV_SQL)
+    assert same_bag(rows_of(news.page_pv_job(spark, sf001, store_dir=tmp_dir)), want)
     one_day = news.news_daily_report(spark, sf001, run_date="2026-03-15", store_dir=tmp_dir)
-    assert {r["access_date"] for r in one_day.collect()} == {"2026-03-14"}
-    assert same_bag(rows_of(spark.read.parquet(f"{tmp_dir}/page_pv")), before)
-    con = duck(sf001)
-    stored = spark.read.parquet(f"{tmp_dir}/page_pv").select(
-        F.date_format("access_date", "yyyy-MM-dd").alias("access_date"), "pageid", "pv")
-    assert same_bag(rows_of(stored), sql_rows(con, news.PAGE_PV_SQL))
+    assert {(r["access_date"], r["metric"]) for r in one_day.collect()} == {("2026-03-14", m) for m in news.REPORTS}
+    schema = news.page_pv(read_table(spark, sf001, "news_access")).schema
+    assert same_bag(rows_of(news.read_report(spark, tmp_dir, "page_pv", schema)), want)
+
+
+def test_report_rerun_leaves_no_stale_rows(spark, tmp_dir):
+    def report(rows):
+        return spark.createDataFrame(rows, "access_date string, pageid bigint, pv bigint")
+
+    news.write_report(spark, report([("2026-03-01", 1, 5), ("2026-03-02", 1, 6), (None, 2, 1)]), tmp_dir, "r")
+    back = news.write_report(spark, report([]), tmp_dir, "r", day="2026-03-01")
+    assert sorted(map(str, back.collect())) == sorted(map(str, report([("2026-03-02", 1, 6), (None, 2, 1)]).collect()))
+    assert news.write_report(spark, report([("2026-03-03", 4, 1)]), tmp_dir, "r").count() == 1
+
+
+def test_samples_do_not_depend_on_partitioning(spark, sf001):
+    from loglens.operators.sampling import sample_n
+    users = spark.range(500).withColumnRenamed("id", "user")
+    draws = {tuple(r["user"] for r in sample_n(users.repartition(n), 5, seed=3).collect()) for n in (1, 4, 9)}
+    assert len(draws) == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for size in ("128m", "64k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(r["line"] or "" for r in traffic.sample_device_lines_job(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] and samples[0]
+
+
+def test_repeated_daily_append_adds_only_missing_rows(spark, tmp_dir):
+    import os
+    from loglens.plans.storage import append_daily_batches_job
+    schema = read_schema("news_access")
+    one = ("2026-03-01", None, 1, 2, "a", "view")
+    rows = [[one], [one, one, ("2026-03-01", None, 3, 2, "a", "view")]]
+    for i, day in enumerate(rows):
+        os.makedirs(f"{tmp_dir}/{i}")
+        spark.createDataFrame(day, schema).write.parquet(f"{tmp_dir}/{i}/news_access.parquet")
+        back = append_daily_batches_job(spark, f"{tmp_dir}/{i}", target=f"{tmp_dir}/target")
+        assert same_bag(rows_of(back), rows_of(spark.createDataFrame(day, schema)))
 
 
 def test_partition_filter_on_written_folders_equals_input_filter(spark, sf001, tmp_dir):
