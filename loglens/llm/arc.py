@@ -116,7 +116,7 @@ def read_archives(spark: SparkSession, path: str, parse: Callable[[io.BufferedIO
                 packed = data.read(2) == b"\x1f\x8b"
                 data.seek(0)
                 rows, held = [], 0
-                for row in parse(gzip.GzipFile(fileobj=data) if packed else data, name.as_py().rpartition("/")[2]):
+                for row in parse(gzip.GzipFile(fileobj=data) if packed else io.BufferedReader(data), name.as_py().rpartition("/")[2]):
                     rows.append(row)
                     held += len(row["payload"] or b"")
                     if held > 4_000_000 or len(rows) == 2_000:
