@@ -118,11 +118,17 @@ def probabilities(counts: DataFrame) -> DataFrame:
 
 def _add_log_probability(docs: DataFrame, shard: DataFrame, number: int, shards: int) -> DataFrame:
     """Add to ``log_p`` what the n-grams of one shard of the model contribute."""
-    tables: dict = {}
-    for (language, level), rows in shard.toPandas().groupby([_ANY, "level"], dropna=False):
-        rows = rows.sort_values("gram")
-        tables[None if language != language else language, int(level)] = (
-            rows["gram"].to_numpy(np.int64), rows["value"].to_numpy(np.float32))
+    rows = shard.select(_ANY, "level", "gram", F.col("value").cast("float")).toArrow().combine_chunks()
+    language = rows.column(_ANY).combine_chunks().dictionary_encode()
+    names, codes = [*language.dictionary.to_pylist(), None], language.indices.fill_null(-1).to_numpy()
+    level, gram, value = (rows.column(c).to_numpy() for c in ("level", "gram", "value"))
+    del rows
+    tables = {}
+    for code in np.unique(codes):
+        for k in range(1 - ORDER, ORDER + 1):
+            own = np.flatnonzero((codes == code) & (level == k))
+            own = own[np.argsort(gram[own])]
+            tables[names[code], k] = gram[own], value[own]
     sent = docs.sparkSession.sparkContext.broadcast(tables)
 
     def find(language: str | None, level: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

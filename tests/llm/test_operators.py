@@ -181,7 +181,7 @@ def test_arc_layouts_convert_and_read_back(spark, tmp_dir):
         data = b"filedesc://f.arc 0.0.0.0 20010203040506 text/plain " + more + b"%d\n%s\n" % (len(layout), layout) + b"".join(records)
         with open(f"{tmp_dir}/arc/{version}.arc", "wb") as file:
             file.write(gzip.compress(data) if version == "1" else data)
-    rank = F.regexp_extract(F.col("http_header").cast("string"), r"X-Rank: (\d+)", 1).cast("long")
+    rank = F.regexp_extract(F.col("http_header").cast("string"), r"X-Rank: (\d+)", 1).try_cast("long")
     arc.write_warc(arc.mark_revisits(arc.read_archives(spark, f"{tmp_dir}/arc", arc.arc_records), rank), f"{tmp_dir}/warc")
     back = arc.read_archives(spark, f"{tmp_dir}/warc", arc.warc_records).withColumn("rank", rank).collect()
     found = {r["rank"]: r for r in back}
