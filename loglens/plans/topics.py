@@ -7,13 +7,13 @@ are identical copies and count once. Payloads are space-separated fields
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import all_non_empty, payload_fields
 from loglens.operators.relational import blacklist_filter, lookup
 from loglens.plans.records import (MESSAGE_IDENTITY, ad_clicks, decode_messages, once_each,
-                                   product_clicks)
+                                   product_clicks, searches)
 from loglens.sources.tables import read_table
 
 
@@ -54,6 +54,66 @@ def click_revenue_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(clicks, revenue, "product", "product", ["revenue"])
 
 
+def _with_next_slice(messages: DataFrame, minutes: int) -> DataFrame:
+    """Each message in its own time slice of ``minutes`` and, with ``own`` false, in the next.
+
+    All that happened up to ``minutes`` before a message is then in its slice, so windows
+    over (user, slice) suffice and a very busy user is spread over many tasks.
+    """
+    at, length = F.unix_micros("msg_time"), F.lit(minutes * 60_000_000)
+    return (messages.withColumn("at", at)
+            .withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("slice", at - F.pmod(at, length) + F.when(F.col("own"), 0).otherwise(length)))
+
+
+def search_to_click_conversion(records: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per keyword: searches, those that a product click of the same user followed, and the clicks.
+
+    A click belongs to its user's latest search at most ``minutes`` before it; among
+    searches at the same time, to the one with the smallest keyword, partition and offset.
+    """
+    search = ["keyword", "kafka_partition", "msg_offset"]
+    both = searches(records).select("user", "msg_time", *search).unionByName(
+        product_clicks(records).select("user", "msg_time"), allowMissingColumns=True)
+    both = _with_next_slice(both, minutes).where("own OR keyword IS NOT NULL")
+    # at equal times searches come first, the preferred one last of them
+    so_far = (Window.partitionBy("user", "slice")
+              .orderBy("at", F.col("keyword").desc_nulls_last(), F.col("kafka_partition").desc(), F.col("msg_offset").desc())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    latest = F.last(F.when(F.col("keyword").isNotNull(), F.struct("at", *search)), ignorenulls=True).over(so_far)
+    is_click = F.col("keyword").isNull()
+    per_search = (both.withColumn("latest", latest)
+                  .where(F.when(is_click, F.col("at") - F.col("latest.at") <= minutes * 60_000_000).otherwise(F.col("own")))
+                  .select("latest.*", is_click.alias("is_click")).groupBy(*search)
+                  .agg(F.count_if(~F.col("is_click")).alias("searches"), F.count_if("is_click").alias("clicks")))
+    return per_search.groupBy("keyword").agg(
+        F.sum("searches").alias("searches"), F.count_if(F.col("clicks") > 0).alias("clicked_searches"),
+        F.sum("clicks").alias("clicks"))
+
+
+def ad_click_blacklist_candidates(records: DataFrame, blacklist: DataFrame, min_clicks: int = 5,
+                                  minutes: int = 60) -> DataFrame:
+    """Users not blocked yet with ``min_clicks`` or more ad clicks within some span of ``minutes``:
+    when they first reached that number, and their most clicks in such a span."""
+    times = ad_clicks(records).groupBy("user", "msg_time").agg(F.count(F.lit(1)).alias("n"))
+    span = Window.partitionBy("user", "slice").orderBy("at").rangeBetween(1 - minutes * 60_000_000, 0)
+    counted = _with_next_slice(times, minutes).withColumn("clicks", F.sum("n").over(span)).where("own")
+    found = counted.where(F.col("clicks") >= min_clicks).groupBy("user").agg(
+        F.min("msg_time").alias("listed_at"), F.max("clicks").alias("peak_clicks"))
+    return blacklist_filter(found, blacklist, "user").select(
+        F.col("user").alias("user_name"), "listed_at", "peak_clicks")
+
+
+def search_to_click_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which searches lead to product clicks."""
+    return search_to_click_conversion(_records(spark, data_dir))
+
+
+def ad_click_blacklist_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New entries for the ad-click blacklist."""
+    return ad_click_blacklist_candidates(_records(spark, data_dir), read_table(spark, data_dir, "user_blacklist"))
+
+
 def _activity(records: DataFrame, deduplicate: bool) -> DataFrame:
     """Valid search and ad-click messages of one scan, with the acting user.
 
@@ -139,3 +199,31 @@ SELECT topic, fields[1] AS "user" FROM two WHERE topic = 'searches'
 UNION ALL
 SELECT topic, fields[2] AS "user" FROM two WHERE topic = 'ad_clicks'
 """
+
+SEARCH_TO_CLICK_CONVERSION_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) * FROM topic_records),
+fields AS (SELECT *, string_split(rtrim(msg_value, ' '), ' ') AS p FROM msgs),
+s AS (SELECT p[1] AS who, p[2] AS keyword, msg_time, kafka_partition, msg_offset FROM fields
+      WHERE topic = 'searches' AND len(p) = 2 AND p[1] <> '' AND p[2] <> ''),
+c AS (SELECT p[1] AS who, msg_time, kafka_partition AS part, msg_offset AS pos FROM fields
+      WHERE topic = 'product_clicks' AND len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND p[3] <> ''),
+pairs AS (
+  SELECT s.*, row_number() OVER (PARTITION BY part, pos ORDER BY s.msg_time DESC, keyword, kafka_partition, msg_offset) AS nth
+  FROM c JOIN s ON c.who = s.who AND s.msg_time <= c.msg_time AND s.msg_time >= c.msg_time - INTERVAL 30 MINUTE),
+hits AS (SELECT kafka_partition, msg_offset, count(*) AS clicks FROM pairs WHERE nth = 1 GROUP BY ALL)
+SELECT keyword, count(*)::BIGINT AS searches, count(clicks)::BIGINT AS clicked_searches,
+       coalesce(sum(clicks), 0)::BIGINT AS clicks
+FROM s LEFT JOIN hits USING (kafka_partition, msg_offset) GROUP BY keyword
+"""
+
+AD_CLICK_BLACKLIST_CANDIDATES_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) * FROM topic_records WHERE topic = 'ad_clicks'),
+fields AS (SELECT msg_time, string_split(rtrim(msg_value, ' '), ' ') AS p FROM msgs),
+c AS (SELECT p[2] AS user_name, msg_time FROM fields WHERE len(p) = 2 AND p[1] <> '' AND p[2] <> ''),
+n AS (
+  SELECT a.user_name, a.msg_time, (SELECT count(*) FROM c b WHERE b.user_name = a.user_name
+    AND b.msg_time <= a.msg_time AND b.msg_time > a.msg_time - INTERVAL 60 MINUTE) AS clicks FROM c a)
+SELECT user_name, min(msg_time) AS listed_at, max(clicks)::BIGINT AS peak_clicks FROM n
+WHERE clicks >= 5 AND user_name NOT IN (SELECT user_name FROM user_blacklist WHERE blocked AND user_name IS NOT NULL)
+GROUP BY user_name
+"""

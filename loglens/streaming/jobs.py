@@ -28,8 +28,8 @@ from loglens.operators.relational import blacklist_filter
 from loglens.plans.records import MESSAGE_IDENTITY, valid_topic_messages
 from loglens.session import scratch_dir
 from loglens.sources.tables import read_table
-from loglens.streaming.sinks import (changelog_writer, init_changelog, latest_rows,
-                                     run_to_end)
+from loglens.streaming.sinks import (board_writer, changelog_writer, init_board, init_changelog,
+                                     latest_rows, read_board, run_to_end)
 from loglens.streaming.sources import folder_lines, topic_stream
 
 # Messages may lag up to 30 minutes behind newer ones; the watermark drops what is as old
@@ -232,6 +232,31 @@ def stream_hot_keywords(spark: SparkSession, data_dir: str, n: int = 3,
     return top.select("window_start", "window_end", "keyword", "n", "rank")
 
 
+def start_live_board(spark: SparkSession, searches: DataFrame, board_dir: str, checkpoint: str,
+                     n: int = 3, available_now: bool = False,
+                     processing_time: str | None = "10 seconds") -> StreamingQuery:
+    """Keep a board of the ``n`` most searched keywords of each sliding window while the
+    stream runs; :func:`loglens.streaming.sinks.read_board` gives it after any micro-batch.
+
+    ``searches`` is any stream with ``msg_time`` and ``keyword``, see :func:`search_messages`.
+    """
+    agg = sliding_counts(searches, ["keyword"])
+    init_board(spark, board_dir)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(board_writer(board_dir, n)),
+                  checkpoint, "live_hot_keywords", available_now, processing_time, spark,
+                  no_data_batches=not available_now)
+
+
+def live_hot_keywords(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None,
+                      checkpoint: str | None = None, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """The live board of searched keywords after all stored messages have been read."""
+    board, ckpt = _locations(spark, "live_hot_keywords", "board", out_dir, checkpoint)
+    searches = search_messages(topic_stream(spark, data_dir, max_files_per_trigger))
+    run_to_end(start_live_board(spark, searches, board, ckpt, n, available_now=True))
+    return read_board(spark, board)
+
+
 def stream_hot_products(spark: SparkSession, data_dir: str, n: int = 3,
                         out_dir: str | None = None, checkpoint: str | None = None
                         ) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck, rows_of, same_bag, sql_rows
-from loglens.plans import (news, records, sales, search, storage, students, text, topics,
+from loglens.plans import (audience, news, records, sales, search, storage, students, text, topics,
                            traffic)
 from loglens.streaming import jobs as streams
 
@@ -83,6 +83,15 @@ BATCH = {
     "rejected_line_reasons": (records.rejected_line_reasons, records.REJECTED_LINE_REASONS_SQL),
     "hourly_page_views": (news.hourly_page_views_job, news.HOURLY_PAGE_VIEWS_SQL),
     "keyword_trend": (search.keyword_trend_job, search.KEYWORD_TREND_SQL),
+    "next_page_flow": (audience.next_page_flow_job, audience.NEXT_PAGE_FLOW_SQL),
+    "visitor_retention": (audience.visitor_retention_job, audience.VISITOR_RETENTION_SQL),
+    "registration_revenue": (audience.registration_revenue_job, audience.REGISTRATION_REVENUE_SQL),
+    "search_audience_breakdown": (audience.search_audience_breakdown_job,
+                                  audience.SEARCH_AUDIENCE_BREAKDOWN_SQL),
+    "search_to_click_conversion": (topics.search_to_click_conversion_job,
+                                   topics.SEARCH_TO_CLICK_CONVERSION_SQL),
+    "ad_click_blacklist_candidates": (topics.ad_click_blacklist_candidates_job,
+                                      topics.AD_CLICK_BLACKLIST_CANDIDATES_SQL),
     "device_sessions": (traffic.device_sessions_job, traffic.DEVICE_SESSIONS_SQL),
 }
 
@@ -98,6 +107,7 @@ STREAMS = {
     "stream_sliding_search_count": (streams.stream_sliding_search_count,
                                     streams.STREAM_SLIDING_SEARCH_COUNT_SQL),
     "stream_hot_keywords": (streams.stream_hot_keywords, streams.STREAM_HOT_KEYWORDS_SQL),
+    "live_hot_keywords": (streams.live_hot_keywords, streams.STREAM_HOT_KEYWORDS_SQL),
     "stream_hot_products": (streams.stream_hot_products, streams.STREAM_HOT_PRODUCTS_SQL),
 }
 

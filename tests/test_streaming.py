@@ -87,6 +87,23 @@ def test_hot_keywords_rank_ties_by_keyword(spark, tmp_dir):
         ("d", 2, 1), ("a", 1, 2), ("b", 1, 3)]
 
 
+def test_live_board_follows_every_batch_and_resumes(spark, tmp_dir):
+    src, ckpt = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "ckpt")
+
+    def board():
+        rows = jobs.live_hot_keywords(spark, src, checkpoint=ckpt, max_files_per_trigger=1).where(
+            F.col("window_start") == F.lit(T0)).orderBy("rank").collect()
+        return [(r["rank"], r["keyword"], r["n"]) for r in rows]
+
+    write_records(src, 0, [search(i, 1, f"u{i}", kw) for i, kw in enumerate("abcd")])
+    assert board() == [(1, "a", 1), (2, "b", 1), (3, "c", 1)]
+    # d overtakes and c drops out, in two batches; offset 3 is a replay
+    write_records(src, 1, [search(3, 1, "u3", "d"), search(4, 2, "u1", "d")])
+    write_records(src, 2, [search(5, 3, "u1", "d"), search(6, 59, "u1", "b"), search(7, 60, "u1", "c")])
+    assert board() == [(1, "d", 3), (2, "b", 2), (3, "a", 1)]
+    assert board() == [(1, "d", 3), (2, "b", 2), (3, "a", 1)]
+
+
 def test_watermarked_count_drops_rows_behind_the_watermark(spark, tmp_dir):
     write_records(tmp_dir, 0, [search(0, 0, "u1", "kw"), search(1, 600, "u2", "kw")])
     write_records(tmp_dir, 1, [search(3, 1200, "u4", "kw")])
