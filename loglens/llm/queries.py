@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.bpe import Codec, read_ranks
 from loglens.llm.expressions import word_count
-from loglens.llm.hilbert import hilbert_shards
+from loglens.llm.hilbert import hilbert_shards, write_shards
 from loglens.llm.kneser_ney import quality_filter
 from loglens.llm.mixing import mix_sources
 from loglens.llm.near_duplicates import near_duplicates
@@ -21,7 +21,7 @@ from loglens.llm.nearest import nearest_neighbours
 from loglens.llm.secrets import scan_secrets
 from loglens.llm.secrets import train_on as train_secrets
 from loglens.llm.toxicity import score_toxicity, train_on
-from loglens.session import table_path
+from loglens.session import scratch_dir, table_path
 
 SHARDS = 16
 
@@ -32,14 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def hilbert_sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in 16 shards of equal row counts, cut from a Hilbert curve over source,
-    language, size and id. ``grown_shard`` is null: another shard count moves rows."""
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"))
-    return hilbert_shards(docs, ["source", "lang", "size", "doc_id"], SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
+    language, size and id.
+
+    The whole documents are written as shard files; sizes and digests are those of the
+    texts in the files. ``grown_shard`` is null: another shard count moves rows.
+    """
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    docs = read_table(spark, data_dir, "documents").withColumn("size", size)
+    sharded = hilbert_shards(docs, ["source", "lang", "size", "doc_id"], SHARDS)
+    files = scratch_dir(spark, "document-shards")
+    write_shards(sharded, files)
+    return spark.read.schema(sharded.schema).parquet(files).select(
+        "doc_id", size.alias("size"),
+        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ import io
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import arc, bpe, fingerprints, hilbert, kneser_ney, mixing, near_duplicates, nearest, secrets, toxicity
+from loglens.llm import arc, bpe, fingerprints, hilbert, kneser_ney, mixing, near_duplicates, nearest, queries, secrets, toxicity
 from loglens.llm.components import connected_components
 from loglens.llm.expressions import word_count
 from loglens.llm.ordering import running_totals
@@ -52,6 +53,19 @@ def test_shards_are_even_and_narrow(spark, odd_docs, tmp_dir):
     assert all(r[1] < 32 and r[2] < 32 for r in spans)
 
 
+def test_shard_files_hold_whole_documents(spark, tmp_dir, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "en", f"s{i % 3}", 0) for i, t in enumerate(ODD_TEXTS)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    monkeypatch.setattr(queries, "scratch_dir", lambda _, purpose: f"{tmp_dir}/{purpose}")
+    got = {r["doc_id"]: r for r in queries.hilbert_sharded_documents(spark, tmp_dir).collect()}
+    files = spark.read.parquet(f"{tmp_dir}/document-shards").collect()
+    assert {r["doc_id"]: r["text"] for r in files} == dict(enumerate(ODD_TEXTS)) and len(files) == len(got) == len(ODD_TEXTS)
+    assert all((r["shard"], r["slot"]) == (got[r["doc_id"]]["shard"], got[r["doc_id"]]["slot"]) for r in files)
+    assert all((got[i]["size"], got[i]["text_crc32"]) == (len(t or "") + 1, zlib.crc32((t or "").encode()))
+               for i, t in enumerate(ODD_TEXTS))
+
+
 def test_running_totals_match_a_sorted_list(spark):
     rows = [(random.Random(i).randint(0, 20), i % 7) for i in range(300)]
     got = running_totals(spark.createDataFrame(rows, "k int, w int").repartition(5), [F.col("k")], F.col("w")).collect()
