@@ -7,33 +7,13 @@ minimum and maximum statistics in every column, and a filter on any of them skip
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.llm.expressions import let
 from loglens.llm.ordering import running_totals
-
-
-#: Whole texts pass through two shuffles and two writes: each shuffle is freed once its
-#: result is written, and the files are packed tighter than by default.
-_WRITES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-           "spark.sql.parquet.compression.codec": "zstd"}
-
-
-@contextmanager
-def _compact_writes(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in _WRITES}
-    try:
-        for key, value in _WRITES.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+from loglens.operators.partitioning import compact_writes
 
 
 def hilbert_index(cells: list[Column], bits: int) -> Column:
@@ -114,7 +94,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int
     """
     order = [hilbert_index(grid_cells(df, dimensions, bits), bits), *map(F.col, dimensions)]
     total = df.count()
-    with _compact_writes(df.sparkSession):
+    with compact_writes(df.sparkSession):
         placed = running_totals(df.drop("shard", "slot", "position"), order)
     # shard s holds the positions from ceil(s * total / shards) up to the next such start
     shard = F.expr(f"CAST(position * {shards} DIV {max(total, 1)} AS INT)")
@@ -128,6 +108,6 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
     Fails if ``path`` exists.
     """
-    with _compact_writes(sharded.sparkSession):
+    with compact_writes(sharded.sparkSession):
         (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
          .write.partitionBy("shard").parquet(path))

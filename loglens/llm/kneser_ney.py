@@ -11,6 +11,7 @@ U+0FFE are folded into that range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.partitioning import materialized
+from loglens.operators.partitioning import compact_writes, materialized
 
 ORDER, BITS = 5, 12
-#: Rows (12 bytes each) of the probability table that are sent to the executors at a time.
-SHARD_ROWS = 4_000_000
+#: Characters of one language, about, that are scored together.
+BLOCK_CHARACTERS = 8_000_000
+#: Log probability of a character of which nothing is known.
+_UNKNOWN = -BITS * math.log(2)
 _ANY = "language"
 
 
@@ -116,72 +119,88 @@ def probabilities(counts: DataFrame) -> DataFrame:
     return out
 
 
-def _add_log_probability(docs: DataFrame, shard: DataFrame, number: int, shards: int) -> DataFrame:
-    """Add to ``log_p`` what the n-grams of one shard of the model contribute."""
-    rows = shard.select(_ANY, "level", "gram", F.col("value").cast("float")).toArrow().combine_chunks()
-    language = rows.column(_ANY).combine_chunks().dictionary_encode()
-    names, codes = [*language.dictionary.to_pylist(), None], language.indices.fill_null(-1).to_numpy()
-    level, gram, value = (rows.column(c).to_numpy() for c in ("level", "gram", "value"))
-    del rows
-    tables = {}
-    for code in np.unique(codes):
-        for k in range(1 - ORDER, ORDER + 1):
-            own = np.flatnonzero((codes == code) & (level == k))
-            own = own[np.argsort(gram[own])]
-            tables[names[code], k] = gram[own], value[own]
-    sent = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def find(language: str | None, level: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = sent.value.get((language, level), (np.empty(0, np.int64), np.empty(0, np.float32)))
-        if not len(keys):
-            return np.zeros(len(grams), bool), np.zeros(len(grams))
-        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-        return keys[at] == grams, values[at].astype(float)
-
-    def log_p(language: str | None, text: str) -> float:
-        characters = _characters(text)
-        own = np.flatnonzero(characters[ORDER - 2:-1] % shards == number) if shards > 1 else slice(None)
-        total, rest = 0.0, None
-        for k in range(ORDER, 0, -1):
-            grams = _grams(characters, k)[own]
-            rest = np.arange(len(grams)) if rest is None else rest
-            seen, value = find(language, k, grams[rest])
-            total += value[seen].sum()
-            rest = rest[~seen]
-            if not len(rest):
-                return total
-            known, weight = find(language, 1 - k, grams[rest] >> BITS)
-            total += weight[known].sum()
-        return total - len(rest) * BITS * np.log(2)
+def _suffix(order: int) -> Column:
+    """The last ``order`` characters of ``gram``."""
+    return F.col("gram").bitwiseAND(F.lit((1 << (BITS * order)) - 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [s.as_py() + log_p(a.as_py(), t.as_py() or "") for a, t, s in
-                    zip(batch.column(_ANY), batch.column("text"), batch.column("log_p"), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.float64()) if c == "log_p" else batch.column(c)
-                                              for c in batch.schema.names], batch.schema.names)
 
-    return docs.mapInArrow(run, docs.schema)
+def gram_scores(wanted: DataFrame, model: DataFrame) -> DataFrame:
+    """Log probability ``value`` of each distinct ``language`` and ``gram`` of the highest order.
+
+    An n-gram that the model lacks has the probability of its suffix times the weight
+    that its context leaves. Every suffix is looked up once, so a key of these joins has
+    no more rows than there are characters that can stand before or after it.
+    """
+    def level(k: int, key: str, value: str) -> DataFrame:
+        return model.where(F.col("level") == k).select(_ANY, F.col("gram").alias(key), F.col("value").alias(value))
+
+    found = {}
+    for k in range(ORDER, 0, -1):
+        found[k] = materialized(wanted.join(level(k, "gram", "value"), [_ANY, "gram"], "left"), "gram-scores")
+        wanted = found[k].where("value IS NULL").select(_ANY, _suffix(k - 1).alias("gram")).distinct()
+    scores = wanted.withColumn("value", F.lit(_UNKNOWN))
+    for k in range(1, ORDER + 1):
+        below = scores.select(_ANY, F.col("gram").alias("suffix"), F.col("value").alias("below"))
+        lacking = (found[k].where("value IS NULL")
+                   .select(_ANY, "gram", F.shiftright("gram", BITS).alias("context"), _suffix(k - 1).alias("suffix"))
+                   .join(level(1 - k, "context", "left"), [_ANY, "context"], "left").join(below, [_ANY, "suffix"]))
+        scores = found[k].where("value IS NOT NULL").unionByName(
+            lacking.select(_ANY, "gram", (F.coalesce("left", F.lit(0.0)) + F.col("below")).alias("value")))
+    return materialized(scores, "gram-scores")
+
+
+def _block_grams(block: pa.Table) -> pa.Table:
+    """The distinct n-grams of a block of texts."""
+    grams, held = [np.empty(0, np.int64)], 0
+    for text in block.column("text"):
+        grams.append(_grams(_characters(text.as_py() or ""), ORDER))
+        held += len(grams[-1])
+        if held > 2_000_000:
+            grams, held = [np.unique(np.concatenate(grams))], 0
+    grams = np.unique(np.concatenate(grams))
+    same = [pa.repeat(block.column(c)[0], len(grams)) for c in (_ANY, "block")]
+    return pa.table([*same, pa.array(grams)], [_ANY, "block", "gram"])
+
+
+def _add_up(block: pa.Table, scores: pa.Table) -> pa.Table:
+    """``n_chars`` and ``log_p`` of each text of a block, given the scores of its n-grams."""
+    keys, values = scores.column("gram").to_numpy(), scores.column("value").to_numpy()
+    order = np.argsort(keys)
+    keys, values = np.append(keys[order], -1), np.append(values[order], _UNKNOWN)
+    lengths, sums = [], []
+    for text in block.column("text"):
+        grams = _grams(_characters(text.as_py() or ""), ORDER)
+        at = np.searchsorted(keys[:-1], grams)
+        lengths.append(len(grams))
+        sums.append(float(np.where(keys[at] == grams, values[at], _UNKNOWN).sum()))
+    return pa.table([block.column("doc_id"), block.column(_ANY), pa.array(lengths, pa.int64()), pa.array(sums, pa.float64())],
+                    ["doc_id", _ANY, "n_chars", "log_p"])
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``language``, ``n_chars`` and ``perplexity`` by character of every whole text.
 
-    All that the model knows of one character has the same preceding character, so the
-    model is cut by that into shards of a bounded size, and each adds its part of the
-    sum. Null for texts without characters; a language without a model gets the worst value.
+    Texts are dealt into blocks of one language. The distinct n-grams of each block are
+    joined with the model, and the block's texts then meet only the scores they need, so
+    no process holds more of the model than that. Null for texts without characters; a
+    language without a model gets the worst value.
     """
-    model = materialized(model, "language-model")
-    shards = -(-model.count() // SHARD_ROWS) or 1
-    docs = docs.select("doc_id", _ANY, "text", F.lit(0.0).alias("log_p"))
-    before = F.when(F.col("level") > 0, F.shiftright("gram", BITS)).otherwise(F.col("gram")).bitwiseAND(F.lit((1 << BITS) - 1))
-    for number in range(shards):
-        # single characters and the empty context belong to every shard
-        own = model.where((before % shards == number) | F.col("level").isin(0, 1)) if shards > 1 else model
-        docs = _add_log_probability(docs, own, number, shards)
-    length = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
-    return docs.select("doc_id", _ANY, length.alias("n_chars"),
-                       F.when(length > 0, F.exp(-F.col("log_p") / length)).alias("perplexity"))
+    with compact_writes(docs.sparkSession):
+        model = materialized(model, "language-model")
+        docs = docs.select("doc_id", _ANY, "text")
+        blocks = materialized(docs.groupBy(F.col(_ANY).alias("l")).agg(
+            F.ceil((F.coalesce(F.sum(F.char_length("text")), F.lit(0)) + 1) / BLOCK_CHARACTERS).alias("blocks")), "text-blocks")
+        dealt = docs.join(F.broadcast(blocks), F.expr(f"{_ANY} <=> l")).select(  # a row for each language
+            "doc_id", _ANY, "text", F.pmod(F.xxhash64("doc_id", "text"), "blocks").alias("block"))
+        modelled = F.broadcast(model.where("level = 0").select(_ANY).distinct())
+        grams = materialized(dealt.join(modelled, _ANY, "left_semi").groupBy(_ANY, "block").applyInArrow(
+            _block_grams, f"{_ANY} string, block long, gram long"), "block-grams")
+        known = grams.join(gram_scores(grams.select(_ANY, "gram").distinct(), model), [_ANY, "gram"])
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        scored = materialized(dealt.groupBy(_ANY, "block").cogroup(known.groupBy(_ANY, "block")).applyInArrow(
+            _add_up, f"doc_id {kind}, {_ANY} string, n_chars long, log_p double"), "perplexities")
+    return scored.select("doc_id", _ANY, "n_chars", F.when(
+        F.col("n_chars") > 0, F.exp(-F.col("log_p") / F.col("n_chars"))).alias("perplexity"))
 
 
 def quality_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.95, tolerance: float = 1.2,
@@ -200,7 +219,7 @@ def quality_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.95,
     small = F.broadcast(small) if small.count() <= 4 * 1_000_000 else small
     held_back = F.xxhash64(F.lit("threshold"), "doc_id") % 5 == 0
     learned = docs.join(small, "doc_id", "left_semi").where(~held_back)
-    scored = materialized(perplexities(docs, probabilities(count_grams(learned))), "perplexities")
+    scored = perplexities(docs, probabilities(count_grams(learned)))
     limits = (scored.join(small, "doc_id", "left_semi").where(held_back & F.col("perplexity").isNotNull())
               .groupBy(_ANY).agg(F.percentile_approx("perplexity", quantile).alias("q"), F.median(F.log("perplexity")).alias("middle")))
     limits = limits.select(F.col(_ANY).alias("l"), "middle", (F.col("q") * tolerance).alias("threshold"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.session import scratch_dir
@@ -42,3 +45,19 @@ def materialized(df: DataFrame, purpose: str, folder: str | None = None) -> Data
     target = folder or scratch_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+@contextmanager
+def compact_writes(spark: SparkSession) -> Iterator[None]:
+    """Save disk while whole texts are shuffled and written more than once: each shuffle
+    is freed once its result is written, and files are packed tighter than by default."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.parquet.compression.codec": "zstd"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -252,3 +252,36 @@ def test_perplexity_tells_noise_from_text(spark, odd_docs):
     ones = model.where("level = 1").agg(F.sum(F.exp("value")), F.count("*")).first()
     left = model.where("level = 0").agg(F.max(F.exp("value"))).first()[0]
     assert abs(ones[0] + left * (1 - ones[1] / 4096) - 1) < 1e-9  # what characters not seen get adds up to one
+
+
+def test_model_is_joined_and_never_gathered(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [(i, "en" if i % 2 else "de", "".join(rng.choices("abcde ", k=rng.randint(0, 90)))) for i in range(120)]
+    docs = spark.createDataFrame([*texts, (500, "en", "é new!"), (501, None, "abc"), (502, "fr", "abc"), (503, "en", None)],
+                                 "doc_id long, language string, text string")
+    model = kneser_ney.probabilities(kneser_ney.count_grams(docs.where("doc_id < 60"))).cache()
+    table = {(r["language"], r["level"], r["gram"]): r["value"] for r in model.collect()}
+
+    def log_p(language, text):
+        total, codes = 0.0, kneser_ney._characters(text)
+        for grams in zip(*[kneser_ney._grams(codes, k).tolist() for k in range(5, 0, -1)], strict=True):
+            for k, gram in zip(range(5, 0, -1), grams, strict=True):
+                if (language, k, gram) in table:
+                    total += table[language, k, gram]
+                    break
+                total += table.get((language, 1 - k, gram >> kneser_ney.BITS), 0.0)
+            else:
+                total -= kneser_ney.BITS * np.log(2)
+        return total
+
+    def gathered(*_):
+        raise AssertionError("the model went through one process")
+
+    for name in ("toArrow", "toPandas", "collect"):
+        monkeypatch.setattr(type(docs), name, gathered)
+    monkeypatch.setattr(kneser_ney, "BLOCK_CHARACTERS", 500)  # so that there are several blocks
+    scored = kneser_ney.perplexities(docs, model)
+    monkeypatch.undo()
+    got = {r["doc_id"]: r["perplexity"] for r in scored.collect()}
+    want = {r["doc_id"]: np.exp(-log_p(r["language"], r["text"]) / len(r["text"])) for r in docs.where("text != ''").collect()}
+    assert len(got) == docs.count() and {i: p for i, p in got.items() if p is not None} == pytest.approx(want, rel=1e-9)
