@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BREAK = re.compile(r"[\W\d_]+")
@@ -111,21 +111,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, toxic_at_most: int = 1_500, unlabelled_at_most: int = 4_000,
-             longest: int = 10_000) -> Model:
-    """Train on a bounded sample: so many confirmed toxic and unlabelled documents, none
-    longer than ``longest`` characters.
+def train_on(docs: DataFrame, labels: DataFrame, toxic_at_most: int = 2_000, unlabelled_at_most: int = 4_000,
+             longest: int = 20_000) -> Model:
+    """Train on a bounded sample: so many confirmed toxic and unlabelled documents.
+
+    Texts of up to ``longest`` characters are drawn first. Where they are too few, longer
+    ones follow from the shortest on, while the sample stays below the size that it could
+    have without them.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or
     null). The class prior is the share of toxic rows among all labelled ones.
     """
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
-    short = docs.where(F.char_length("text") <= longest)
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    toxic = marked.where("toxic = 1").orderBy(*order).limit(toxic_at_most).select("doc_id", F.lit(True).alias("confirmed"))
-    others = short.select("doc_id").orderBy(*order).limit(unlabelled_at_most).select("doc_id", F.lit(False).alias("confirmed"))
-    rows = short.select("doc_id", "text").join(F.broadcast(toxic.union(others)), "doc_id").select("confirmed", "text").toPandas()
+    texts = docs.select("doc_id", "text", F.char_length("text").alias("length")).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    order = [F.greatest(F.col("length"), F.lit(longest)), F.xxhash64("doc_id"), F.col("doc_id"), F.col("length")]
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def drawn(among: DataFrame, at_most: int, confirmed: bool) -> DataFrame:
+        few = among.select("doc_id", "length").orderBy(*order).limit(at_most)
+        return (few.withColumn("before", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+                .where(F.col("before") < at_most * longest)
+                .select("doc_id", "length", F.lit(confirmed).alias("confirmed")).distinct())
+
+    toxic = drawn(texts.join(marked.where("toxic = 1"), "doc_id", "left_semi"), toxic_at_most, True)
+    sample = toxic.union(drawn(texts, unlabelled_at_most, False))
+    rows = texts.join(F.broadcast(sample), ["doc_id", "length"]).select("confirmed", "text").toPandas()
     rows = rows.sort_values(["confirmed", "text"])  # the same model in every run
     return train(rows.text[rows.confirmed].to_list(), rows.text[~rows.confirmed].to_list(), min(float(prior), 0.95))
 

@@ -158,6 +158,16 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark, odd_docs):
     assert toxicity.train_on(odd_docs, labels).parts == ()
 
 
+def test_long_toxic_texts_are_learned_where_short_ones_are_few(spark, monkeypatch):
+    # made-up texts; the even ids are labelled toxic and all but two of them are long
+    docs = spark.createDataFrame([(i, f"t{i} " + "x" * (5 if i % 2 or i < 4 else 50 + i)) for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+    monkeypatch.setattr(toxicity, "train", lambda toxic, unlabelled, prior: (toxic, unlabelled))
+    toxic, unlabelled = toxicity.train_on(docs, labels, toxic_at_most=6, unlabelled_at_most=10, longest=40)
+    assert sorted(t.split()[0] for t in toxic) == ["t0", "t10", "t2", "t4", "t6", "t8"]
+    assert len(unlabelled) == 10 and all(len(t) <= 40 for t in unlabelled)
+
+
 def test_mix_reaches_its_targets(spark, odd_docs):
     rng = random.Random(3)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(0, 900)) for i in range(900)]
