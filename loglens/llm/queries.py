@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from loglens.llm.bpe import Codec, read_ranks
 from loglens.llm.expressions import word_count
+from loglens.llm.hard_negatives import mine_hard_negatives
 from loglens.llm.hilbert import hilbert_shards, write_shards
 from loglens.llm.kneser_ney import quality_filter
+from loglens.llm.lexical import rank_documents
 from loglens.llm.mixing import mix_sources
 from loglens.llm.near_duplicates import near_duplicates
 from loglens.llm.nearest import nearest_neighbours
+from loglens.llm.personal_data import find_personal_data
 from loglens.llm.secrets import scan_secrets
 from loglens.llm.secrets import train_on as train_secrets
 from loglens.llm.toxicity import score_toxicity, train_on
@@ -99,23 +102,48 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of secrets in every document: those of the fixed rules, counted and digested, and all."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+def _written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
 
-    def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of secrets in every document: those of the fixed rules, counted and digested, and all."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return scan_secrets(docs, train_secrets(docs)).select(
-        "doc_id", count("assign"), count("access"), count("hex"),
-        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "learned")).cast("binary"), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"))
+        "doc_id", _count("assign"), _count("access"), _count("hex"),
+        F.sha2(_written(F.filter("spans", lambda s: s["kind"] != "learned")).cast("binary"), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document and whether it is kept; texts labelled good are the trusted ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("language"), "text")
     return quality_filter(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, five for each of its five nearest of the same label.
+
+    Every seventh vector first gets the next label, so the labels hold some noise.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document: those of the fixed rules, counted and digested, and all."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_personal_data(docs).select(
+        "doc_id", *[_count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_written(F.filter("spans", lambda s: s["kind"] != "learned")).cast("binary"), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"))

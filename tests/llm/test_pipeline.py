@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 import corpus_pipeline
 import pytest
-from conftest import data_root
 
 
 @pytest.mark.parametrize("rows", [None, 0])
-def test_stages_keep_the_columns_of_documents(spark, tmp_dir, rows):
-    folder = os.path.join(data_root(), "sf0.001")
+def test_stages_keep_the_columns_of_documents(spark, tmp_dir, smallest_dir, rows):
+    folder = smallest_dir
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs if rows is None else docs.limit(rows)
     columns, counts = docs.columns, [docs.count()]
