@@ -35,6 +35,11 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest_dir() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     path = os.path.join(data_root(), "odd")
