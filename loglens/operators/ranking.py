@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.partitioning import materialized
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     n: int = 3, rank_col: str | None = None) -> DataFrame:
@@ -44,3 +46,21 @@ def top_values_per_group(df: DataFrame, key: str, value: str, n: int = 3,
     best = top_n_per_group(df.where(F.col(value).isNotNull()), [key],
                            [F.col(value).desc()], n)
     return best.groupBy(key).agg(F.sort_array(F.collect_list(value), asc=False).alias(out_col))
+
+
+def rows_below(df: DataFrame, value: str) -> DataFrame:
+    """For each distinct non-null ``value``, how many rows have a smaller one (``below``).
+
+    A window over all rows would sort them in one task. Here the distinct values are counted
+    first and range-partitioned; each partition adds up its own and needs only the totals of
+    the partitions before it.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
+    ranged = materialized(counts.repartitionByRange(value).withColumn("_part", F.spark_partition_id()), "value-counts")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.sum("_n").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    own = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each partition, so small enough to broadcast at any input size
+    return (ranged.withColumn("_own", F.coalesce(F.sum("_n").over(own), F.lit(0))).join(F.broadcast(parts), "_part")
+            .select(value, (F.col("_earlier") + F.col("_own")).alias("below")))

@@ -58,7 +58,7 @@ NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STARTING = threading.Lock()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool,
+def start_stream(writer: DataStreamWriter, checkpoint: str, name: str, available_now: bool,
            processing_time: str | None, spark: SparkSession | None = None,
            no_data_batches: bool = True):
     """Start a query. With ``no_data_batches=False`` a draining run skips the extra
@@ -85,7 +85,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, name: str, available_now:
                 spark.conf.set(NO_DATA_BATCHES, before)
 
 
-def _locations(spark: SparkSession, name: str, kind: str, out_dir: str | None,
+def locations(spark: SparkSession, name: str, kind: str, out_dir: str | None,
                checkpoint: str | None) -> tuple[str, str]:
     """Output and checkpoint folders. A checkpoint without an output folder gets one
     beside it, so resuming with the checkpoint alone finds the earlier output."""
@@ -102,7 +102,7 @@ def start_update_aggregation(spark: SparkSession, agg: DataFrame, name: str, out
     at ``out_dir``; read the current values any time with
     :func:`loglens.streaming.sinks.latest_rows`. Returns the running query."""
     init_changelog(spark, out_dir, agg.schema)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)),
+    return start_stream(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)),
                   checkpoint, name, available_now, processing_time, spark,
                   no_data_batches=not available_now)
 
@@ -112,7 +112,7 @@ def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str],
                            timeout_s: float | None = None) -> DataFrame:
     """Drain the input through a streaming aggregation (``availableNow``) and
     return the current value per key, read from the changelog."""
-    out, ckpt = _locations(spark, name, "changelog", out_dir, checkpoint)
+    out, ckpt = locations(spark, name, "changelog", out_dir, checkpoint)
     query = start_update_aggregation(spark, agg, name, out, ckpt, available_now=True)
     run_to_end(query, timeout_s)
     return latest_rows(spark, out, agg.schema, keys)
@@ -129,7 +129,7 @@ def start_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str
     watermark passes it; a draining run of such a stream keeps the final
     watermark-only micro-batch.
     """
-    return _start(stream.writeStream.outputMode("append").format("parquet")
+    return start_stream(stream.writeStream.outputMode("append").format("parquet")
                   .option("path", out_dir), checkpoint, name, available_now, processing_time,
                   spark, no_data_batches=emits_on_watermark or not available_now)
 
@@ -139,7 +139,7 @@ def run_append(spark: SparkSession, stream: DataFrame, name: str, out_dir: str |
                emits_on_watermark: bool = False) -> DataFrame:
     """Drain the input through an ``append``-mode stream and return what the
     output folder holds."""
-    out, ckpt = _locations(spark, name, "output", out_dir, checkpoint)
+    out, ckpt = locations(spark, name, "output", out_dir, checkpoint)
     query = start_append(spark, stream, name, out, ckpt, available_now=True,
                          emits_on_watermark=emits_on_watermark)
     run_to_end(query, timeout_s)
@@ -242,7 +242,7 @@ def start_live_board(spark: SparkSession, searches: DataFrame, board_dir: str, c
     """
     agg = sliding_counts(searches, ["keyword"])
     init_board(spark, board_dir)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(board_writer(board_dir, n)),
+    return start_stream(agg.writeStream.outputMode("update").foreachBatch(board_writer(board_dir, n)),
                   checkpoint, "live_hot_keywords", available_now, processing_time, spark,
                   no_data_batches=not available_now)
 
@@ -251,7 +251,7 @@ def live_hot_keywords(spark: SparkSession, data_dir: str, n: int = 3, out_dir: s
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
     """The live board of searched keywords after all stored messages have been read."""
-    board, ckpt = _locations(spark, "live_hot_keywords", "board", out_dir, checkpoint)
+    board, ckpt = locations(spark, "live_hot_keywords", "board", out_dir, checkpoint)
     searches = search_messages(topic_stream(spark, data_dir, max_files_per_trigger))
     run_to_end(start_live_board(spark, searches, board, ckpt, n, available_now=True))
     return read_board(spark, board)
@@ -331,7 +331,7 @@ def stream_word_count_snapshots(spark: SparkSession, data_dir: str, url: str, ta
     writer = jdbc_snapshot_writer(url, table, properties,
                                   column_types="word VARCHAR(4000)")
     ckpt = checkpoint or scratch_dir(spark, "word_count_snapshots-checkpoint")
-    query = _start(counts.writeStream.outputMode("complete").foreachBatch(writer), ckpt,
+    query = start_stream(counts.writeStream.outputMode("complete").foreachBatch(writer), ckpt,
                    "word_count_snapshots", True, None)
     run_to_end(query)
 
@@ -346,7 +346,7 @@ def socket_word_count(spark: SparkSession, host: str, port: int, checkpoint: str
     lines = socket_lines(spark, host, port)
     counts = (lines.withColumn("word", F.explode(space_tokens("line")))
               .groupBy(F.window("ts", interval), "word").agg(F.count(F.lit(1)).alias("n")))
-    return _start(counts.writeStream.outputMode("update").format("console")
+    return start_stream(counts.writeStream.outputMode("update").format("console")
                   .option("numRows", 10), checkpoint, "socket_word_count", False, interval)
 
 
