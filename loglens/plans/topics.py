@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import all_non_empty, payload_fields
-from loglens.operators.relational import blacklist_filter, lookup
+from loglens.operators.relational import blacklist_filter, lookup, within_periods
 from loglens.plans.records import (MESSAGE_IDENTITY, ad_clicks, decode_messages, once_each,
                                    product_clicks, searches)
 from loglens.sources.tables import read_table
@@ -143,6 +143,27 @@ def stream_users_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _activity(_records(spark, data_dir), deduplicate=True)
 
 
+def blocked_periods(blacklist: DataFrame) -> DataFrame:
+    """``user``, ``blocked_since`` and ``blocked_until`` (null while blocked) from dated blacklist rows.
+
+    True wins over false at the same time, null changes nothing, and a further true doesn't
+    start a new period.
+    """
+    changes = (blacklist.where(F.col("blocked").isNotNull()).groupBy(F.col("user_name").alias("user"), "listed_at")
+               .agg(F.max("blocked").alias("blocked")))
+    by_time = Window.partitionBy("user").orderBy("listed_at")
+    turns = changes.where("user IS NOT NULL").withColumn("before", F.coalesce(F.lag("blocked").over(by_time), F.lit(False))).where("blocked <> before")
+    return (turns.withColumn("blocked_until", F.lead("listed_at").over(by_time)).where("blocked")
+            .select("user", F.col("listed_at").alias("blocked_since"), "blocked_until"))
+
+
+def ad_clicks_while_blocked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad clicks made while their user was blocked, with the start of that block."""
+    clicks = ad_clicks(_records(spark, data_dir)).select("kafka_partition", "msg_offset", "msg_time", "user")
+    periods = blocked_periods(read_table(spark, data_dir, "user_blacklist"))
+    return within_periods(clicks, periods, "user", "msg_time", "blocked_since", "blocked_until").drop("blocked_until")
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB)
 MESSAGES_SQL = """
 WITH msgs AS (
@@ -227,3 +248,17 @@ SELECT user_name, min(msg_time) AS listed_at, max(clicks)::BIGINT AS peak_clicks
 WHERE clicks >= 5 AND user_name NOT IN (SELECT user_name FROM user_blacklist WHERE blocked AND user_name IS NOT NULL)
 GROUP BY user_name
 """
+
+AD_CLICKS_WHILE_BLOCKED_SQL = """
+WITH clicks AS (
+  SELECT DISTINCT ON (kafka_partition, msg_offset) kafka_partition, msg_offset, msg_time, string_split(rtrim(msg_value, ' '), ' ') AS f
+  FROM topic_records WHERE topic = 'ad_clicks'),
+changes AS (SELECT user_name, listed_at, bool_or(blocked) AS blocked FROM user_blacklist WHERE blocked IS NOT NULL GROUP BY ALL),
+runs AS (SELECT *, coalesce(lag(blocked) OVER (PARTITION BY user_name ORDER BY listed_at), false) AS before FROM changes),
+turns AS (
+  SELECT user_name, blocked, listed_at, lead(listed_at) OVER (PARTITION BY user_name ORDER BY listed_at) AS until
+  FROM runs WHERE blocked <> before)
+SELECT kafka_partition, msg_offset, timezone('UTC', msg_time) AS msg_time, f[2] AS user, timezone('UTC', listed_at) AS blocked_since
+FROM clicks JOIN turns ON f[2] = user_name AND blocked AND msg_time >= listed_at AND (until IS NULL OR msg_time < until)
+WHERE len(f) = 2 AND f[1] <> '' AND f[2] <> ''
+"""

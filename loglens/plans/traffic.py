@@ -152,6 +152,31 @@ def device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_sessions(device_records(spark, data_dir))
 
 
+#: Size of the quantile sketches. Ranks are then off by less than 0.001 with all but certainty.
+SKETCH_SIZE = 8_192
+
+
+def traffic_percentiles(records: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Median and 99th percentile of ``up`` and ``down`` by device and day, with all subtotals.
+
+    A null ``device_id`` or ``day`` stands for all. The records are read once, into one
+    sketch for each device, day and measure; subtotals merge these sketches.
+    """
+    daily = records.groupBy("device_id", "day").agg(
+        F.count("*").alias("records"), *[F.kll_sketch_agg_bigint(m, size).alias(m) for m in ("up", "down")])
+    daily = materialized(daily, "traffic-sketches")
+    total = daily.groupingSets([["device_id", "day"], ["device_id"], ["day"], []], "device_id", "day").agg(
+        F.sum("records").alias("records"), *[F.kll_merge_agg_bigint(m, size).alias(m) for m in ("up", "down")])
+    return total.where("records > 0").select("device_id", "day", "records", *[
+        F.kll_sketch_get_quantile_bigint(m, F.lit(q)).alias(f"{m}_p{round(100 * q)}") for m in ("up", "down") for q in (0.5, 0.99)])
+
+
+def device_traffic_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record sizes by device and UTC day; records dated outside the years 1 to 9999 are dropped."""
+    records = device_records(spark, data_dir).withColumn("day", utc_day_of_epoch_millis(F.col("ts")))
+    return traffic_percentiles(records.where(F.col("day").between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date"))))
+
+
 def parse_device_log_job(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Typed records; malformed lines are written aside with their text and counted."""

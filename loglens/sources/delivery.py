@@ -3,12 +3,13 @@
 ``df.write.format("delivery")`` writes the rows on the executors, each task to files of its
 own. They can't be seen until the delivery's manifest, one small file that lists them, is
 moved into place at the end. If a task fails for good, what the others wrote is removed and
-an earlier delivery of the same name stays. A repeated delivery replaces the one before.
+an earlier delivery of the same name stays. Of repeated deliveries the last one counts.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -65,7 +66,7 @@ class DeliveryWriter(DataSourceArrowWriter):
         draft = f"{path}/manifests/.{self.attempt}"
         with system.open_output_stream(draft) as out:
             out.write(json.dumps({"delivery": self.delivery, "files": files}).encode())
-        system.move(draft, f"{path}/manifests/{self.delivery}.json")
+        system.move(draft, f"{path}/manifests/{self.delivery}@{time.time_ns():020}.json")
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         system, path = _open(self.target)
@@ -94,10 +95,11 @@ def deliver(df: DataFrame, target: str, delivery: str) -> None:
 def read_delivery(spark: SparkSession, target: str, delivery: str, schema: StructType) -> DataFrame:
     """The rows of a delivery as its receiver sees them: none before it is complete."""
     system, path = _open(target)
-    manifest = f"{path}/manifests/{delivery}.json"
-    if system.get_file_info(manifest).type == fs.FileType.NotFound:
+    listed = system.get_file_info(fs.FileSelector(f"{path}/manifests", allow_not_found=True))
+    manifests = [f.path for f in listed if f.base_name.rpartition("@")[0] == delivery]
+    if not manifests:
         return spark.createDataFrame([], schema)
-    with system.open_input_stream(manifest) as file:
+    with system.open_input_stream(max(manifests)) as file:
         names = json.loads(file.read())["files"]
     base = target.rstrip("/")
     return spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in names]) if names else spark.createDataFrame([], schema)

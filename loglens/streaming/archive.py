@@ -32,8 +32,10 @@ FIELDS = {"searches": 2, "ad_clicks": 2, "product_clicks": 3}
 #: Every so many batches all bitmaps still needed are written, and lookups start from there.
 WHOLE_BITMAPS_EVERY = 50
 
-LEDGER = StructType.fromDDL("topic string, hour timestamp, archived bigint, quarantined bigint, replays bigint")
-_SEEN = StructType.fromDDL("topic string, kafka_partition int, bucket bigint, bits binary, newest timestamp")
+LEDGER = (StructType().add("topic", "string").add("hour", "timestamp")
+          .add("archived", "long").add("quarantined", "long").add("replays", "long"))
+_SEEN = (StructType().add("topic", "string").add("kafka_partition", "integer").add("bucket", "long")
+         .add("bits", "binary").add("newest", "timestamp"))
 _BUCKET = ("topic", "kafka_partition", "bucket")
 
 

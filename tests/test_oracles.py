@@ -6,8 +6,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import duck, rows_of, same_bag, sql_rows
-from loglens.plans import (audience, news, records, sales, search, storage, students, text, topics,
-                           traffic)
+from loglens.plans import (audience, coverage, customers, news, readers, records, sales, search, storage,
+                           students, text, topics, traffic)
+from loglens.streaming import archive, funnel
 from loglens.streaming import jobs as streams
 
 BATCH = {
@@ -93,6 +94,11 @@ BATCH = {
     "ad_click_blacklist_candidates": (topics.ad_click_blacklist_candidates_job,
                                       topics.AD_CLICK_BLACKLIST_CANDIDATES_SQL),
     "device_sessions": (traffic.device_sessions_job, traffic.DEVICE_SESSIONS_SQL),
+    "keyword_coverage": (coverage.keyword_coverage_job, coverage.KEYWORD_COVERAGE_SQL),
+    "customer_value_scores": (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL),
+    "ad_clicks_while_blocked": (topics.ad_clicks_while_blocked_job, topics.AD_CLICKS_WHILE_BLOCKED_SQL),
+    "reader_profiles": (readers.reader_profiles, readers.READER_PROFILES_SQL),
+    "section_revenue": (sales.section_revenue_job, sales.SECTION_REVENUE_SQL),
 }
 
 STREAMS = {
@@ -109,6 +115,8 @@ STREAMS = {
     "stream_hot_keywords": (streams.stream_hot_keywords, streams.STREAM_HOT_KEYWORDS_SQL),
     "live_hot_keywords": (streams.live_hot_keywords, streams.STREAM_HOT_KEYWORDS_SQL),
     "stream_hot_products": (streams.stream_hot_products, streams.STREAM_HOT_PRODUCTS_SQL),
+    "archive_bus_messages": (archive.archive_bus_messages, archive.ARCHIVE_LEDGER_SQL),
+    "searches_without_click": (funnel.searches_without_click, funnel.SEARCHES_WITHOUT_CLICK_SQL),
 }
 
 
