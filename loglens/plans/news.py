@@ -17,13 +17,14 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loglens.functions.dates import previous_day, utc_day_of_timestamp
 from loglens.functions.numeric import rounded_ratio
 from loglens.operators.partitioning import materialized, persisted
 from loglens.operators.relational import count_distinct_by_key, sorted_list_with_repeats
 from loglens.session import scratch_dir
+from loglens.sources.files import folder_key, plain_key
 from loglens.sources.tables import read_table
 
 VIEW = "view"
@@ -155,28 +156,28 @@ def write_report(spark: SparkSession, df: DataFrame, store_dir: str, name: str,
     ``day`` says that the run covers this day only; without it the run covers every
     day. Each day shows the rows of the latest run that covers it, so a rerun leaves no
     rows of an earlier one, not even for days that have none any more. Rows are
-    partitioned by day; a run counts once its mark is written after them.
+    partitioned by day; a row without one marks which days the run covers.
     """
-    path, run = f"{store_dir.rstrip('/')}/{name}", time.time_ns()
-    (df.hint("rebalance").withColumn("run", F.lit(run)).write.mode("append")
-     .partitionBy("access_date").parquet(f"{path}/rows"))
-    (spark.createDataFrame([(run, day)], REPORT_RUNS).coalesce(1)
-     .write.mode("append").parquet(f"{path}/runs"))
+    path, run = f"{store_dir.rstrip('/')}/{name}", F.lit(time.time_ns())
+    rows = df.hint("rebalance").withColumns({"access_date": folder_key("access_date"), "run": run, "covers": F.lit(None).cast("string")})
+    mark = spark.range(1).select(run.alias("run"), F.lit(EVERY_DAY if day is None else day).alias("covers"))
+    (rows.unionByName(mark, allowMissingColumns=True).write.mode("append")
+     .partitionBy("access_date").parquet(path))
     return read_report(spark, store_dir, name, df.schema)
 
 
-REPORT_RUNS = "run bigint, day string"
+EVERY_DAY = "*"
 
 
 def read_report(spark: SparkSession, store_dir: str, name: str, schema: StructType) -> DataFrame:
     """The current rows of a report in the store; see :func:`write_report`."""
-    path = f"{store_dir.rstrip('/')}/{name}"
-    runs = spark.read.schema(REPORT_RUNS).parquet(f"{path}/runs")
-    whole = runs.where("day IS NULL").agg(F.max("run")).first()[0] or 0
-    own = runs.where("day IS NOT NULL").groupBy("day").agg(F.max("run").alias("day_run"))
-    rows = spark.read.schema(StructType([*schema.fields, StructField("run", LongType())])).parquet(f"{path}/rows")
-    return (rows.join(own, F.col("access_date") == F.col("day"), "left")
-            .where(F.col("run") == F.greatest(F.lit(whole), F.coalesce("day_run", F.lit(0))))
+    stored = StructType([*schema.fields, StructField("run", LongType()), StructField("covers", StringType())])
+    rows = spark.read.schema(stored).parquet(f"{store_dir.rstrip('/')}/{name}").withColumn("access_date", plain_key("access_date"))
+    marks = rows.where("access_date IS NULL AND covers IS NOT NULL").select("run", "covers")
+    whole = marks.where(F.col("covers") == EVERY_DAY).agg(F.coalesce(F.max("run"), F.lit(0))).scalar()
+    own = marks.groupBy(F.col("covers").alias("day")).agg(F.max("run").alias("day_run"))
+    return (rows.where("covers IS NULL").join(own, F.col("access_date") == F.col("day"), "left")
+            .where(F.col("run") == F.greatest(whole, F.coalesce("day_run", F.lit(0))))
             .select(*schema.names))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.partitioning import persisted
 from loglens.session import scratch_dir, table_path
-from loglens.sources.files import generic_load_save, parquet_append, parquet_scan, partitioned_write
+from loglens.sources.files import generic_load_save, parquet_append, partitioned_scan, partitioned_write
 from loglens.sources.tables import read_table, schema_of
 
 PROJECTION = ("access_date", "pageid", "action")
@@ -32,7 +32,7 @@ def partitioned_access_write_job(spark: SparkSession, data_dir: str,
     out = root or scratch_dir(spark, "access-by-day-action")
     access = read_table(spark, data_dir, "news_access")
     partitioned_write(access, out, ["access_date", "action"])
-    return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
+    return partitioned_scan(spark, out, ["access_date", "action"], schema_of("news_access"))
 
 
 def _appended(spark: SparkSession, target: str) -> DataFrame | None:
@@ -63,7 +63,7 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
     access = read_table(spark, data_dir, "news_access")
     stage = scratch_dir(spark, "access-staged-by-day")
     partitioned_write(access, stage, ["access_date"])
-    staged = parquet_scan(spark, stage, schema=schema_of("news_access"))
+    staged = partitioned_scan(spark, stage, ["access_date"], schema_of("news_access"))
     counts = _rows_by_day(staged)
     out = target or scratch_dir(spark, "access-appended")
     there = _appended(spark, out) if target else None
@@ -77,7 +77,7 @@ def append_daily_batches_job(spark: SparkSession, data_dir: str,
             parquet_append(rows, out)
     if not counts and not done:
         access.limit(0).write.mode("append").parquet(out)
-    return parquet_scan(spark, out, access.columns, schema=schema_of("news_access"))
+    return partitioned_scan(spark, out, ["access_date", "action"], schema_of("news_access"))
 
 
 def cached_access_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

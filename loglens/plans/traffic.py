@@ -96,7 +96,6 @@ def scaled_device_traffic_job(spark: SparkSession, data_dir: str, factor: int =
 
 
 SESSION_GAP_MS = 30 * 60 * 1000     # a pause longer than this starts a new session
-SESSION_BUCKET_MS = 60 * 60 * 1000  # records are first sessionised within hour buckets
 
 
 def _apart(earlier: Column, later: Column, gap_ms: int) -> Column:
@@ -104,47 +103,23 @@ def _apart(earlier: Column, later: Column, gap_ms: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
 
 
-def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                    bucket_ms: int = SESSION_BUCKET_MS,
-                    work_dir: str | None = None) -> DataFrame:
+def device_sessions(records: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per device, runs of records where no two consecutive ones are more than
     ``gap_ms`` apart, with start, end, record count and bytes.
 
-    Skew-safe in two levels: sessions are first cut inside (device, time bucket)
-    groups, so a device with a large share of all records is spread over many
-    tasks; then only the first and last partial session of each bucket (at most
-    two rows per bucket) are merged across bucket edges, and interior sessions
-    pass through unchanged. The partial sessions are written once to
-    ``work_dir`` (default: a new scratch folder) so that both branches read them
-    instead of scanning and shuffling the records twice.
+    No such pause fits inside a slice of ``gap_ms``, so the records of a device and slice
+    belong together. They are combined before the shuffle, and what is sorted for a device
+    is one row for each slice, however many records it has.
     """
-    bucketed = records.select("device_id", "ts", "up", "down",
-                              F.expr(f"ts DIV {bucket_ms} - CAST(ts % {bucket_ms} < 0 AS INT)").alias("bucket"))
-    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
-    prev_ts = F.lag("ts").over(in_bucket)
-    starts = F.when(prev_ts.isNull() | _apart(prev_ts, F.col("ts"), gap_ms), 1).otherwise(0)
-    cut = bucketed.withColumn("_new", starts).withColumn(
-        "part", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = cut.groupBy("device_id", "bucket", "part").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down"))
-    last_part = F.max("part").over(Window.partitionBy("device_id", "bucket"))
-    parts = parts.withColumn("edge", (F.col("part") == 1) | (F.col("part") == last_part))
-    parts = materialized(parts, "device-session-parts", work_dir)
-    cols = ["device_id", "session_start", "session_end", "records", "up", "down"]
-    interior = parts.where(~F.col("edge")).select(*cols)
-    by_start = Window.partitionBy("device_id").orderBy("session_start", "session_end")
-    prev_end = F.lag("session_end").over(by_start)
-    edge = (parts.where(F.col("edge"))
-            .withColumn("_new", F.when(prev_end.isNull() |
-                                       _apart(prev_end, F.col("session_start"), gap_ms), 1)
-                        .otherwise(0))
-            .withColumn("chain", F.sum("_new").over(
-                by_start.rowsBetween(Window.unboundedPreceding, 0))))
-    merged = edge.groupBy("device_id", "chain").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("records").alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down"))
-    return interior.unionByName(merged.select(*cols))
+    slices = records.groupBy("device_id", F.expr(f"ts DIV {gap_ms} - CAST(ts % {gap_ms} < 0 AS INT)").alias("slice")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    by_time = Window.partitionBy("device_id").orderBy("slice")
+    before = F.lag("last").over(by_time)
+    starts = F.when(before.isNull() | _apart(before, F.col("first"), gap_ms), 1).otherwise(0)
+    numbered = slices.withColumn("_new", starts).withColumn("session", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("device_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("records"), F.sum("up").alias("up"), F.sum("down").alias("down")).drop("session")
 
 
 def device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,16 +93,38 @@ def save_new(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("errorifexists").save(target)
 
 
+#: Stands before a folder value that would otherwise be empty; Spark can't tell those from null.
+EMPTY_KEY = "(empty)"
+
+
+def folder_key(value: Column | str) -> Column:
+    """A string as the value of a ``key=value`` folder; :func:`plain_key` gives it back."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.when((col == "") | col.startswith(EMPTY_KEY), F.concat(F.lit(EMPTY_KEY), col)).otherwise(col)
+
+
+def plain_key(value: Column | str) -> Column:
+    """The string that :func:`folder_key` was given. Filters on it still skip folders."""
+    col = F.col(value) if isinstance(value, str) else value
+    return F.when(col.startswith(EMPTY_KEY), F.substring(col, len(EMPTY_KEY) + 1, 1 << 30)).otherwise(col)
+
+
+def partitioned_scan(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Read what :func:`partitioned_write` wrote; the ``keys`` are strings."""
+    return parquet_scan(spark, path, schema=schema).withColumns({k: plain_key(k) for k in keys}).select(schema.names)
+
+
 def partitioned_write(df: DataFrame, path: str, keys: Sequence[str],
                       mode: str = "errorifexists") -> None:
-    """Write ``key=value`` folders.
+    """Write ``key=value`` folders; read them with :func:`partitioned_scan`.
 
     The ``rebalance`` hint shuffles rows by the partition keys and lets adaptive
     execution size the tasks: small folders are packed into few files, and a very
     large folder (one hot day or action) is split across several tasks instead of
     landing on one.
     """
-    df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).parquet(path)
+    (df.withColumns({k: folder_key(k) for k in keys}).hint("rebalance", *keys)
+     .write.mode(mode).partitionBy(*keys).parquet(path))
 
 
 def parquet_append(df: DataFrame, path: str) -> None:

@@ -95,14 +95,14 @@ def locations(spark: SparkSession, name: str, kind: str, out_dir: str | None,
             checkpoint or scratch_dir(spark, f"{name}-checkpoint"))
 
 
-def start_update_aggregation(spark: SparkSession, agg: DataFrame, name: str, out_dir: str,
-                             checkpoint: str, available_now: bool = False,
+def start_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str], name: str,
+                             out_dir: str, checkpoint: str, available_now: bool = False,
                              processing_time: str | None = "10 seconds") -> StreamingQuery:
     """Start a streaming aggregation in ``update`` mode writing into the changelog
     at ``out_dir``; read the current values any time with
     :func:`loglens.streaming.sinks.latest_rows`. Returns the running query."""
     init_changelog(spark, out_dir, agg.schema)
-    return start_stream(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)),
+    return start_stream(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir, agg.schema, keys)),
                   checkpoint, name, available_now, processing_time, spark,
                   no_data_batches=not available_now)
 
@@ -113,7 +113,7 @@ def run_update_aggregation(spark: SparkSession, agg: DataFrame, keys: list[str],
     """Drain the input through a streaming aggregation (``availableNow``) and
     return the current value per key, read from the changelog."""
     out, ckpt = locations(spark, name, "changelog", out_dir, checkpoint)
-    query = start_update_aggregation(spark, agg, name, out, ckpt, available_now=True)
+    query = start_update_aggregation(spark, agg, keys, name, out, ckpt, available_now=True)
     run_to_end(query, timeout_s)
     return latest_rows(spark, out, agg.schema, keys)
 

@@ -253,7 +253,7 @@ def test_device_sessions_match_a_brute_force_split(spark):
     rows.append((-7, "neg", 1, 1))
     rows.append((2, "neg", 1, 1))
     df = spark.createDataFrame(rows, "ts bigint, device_id string, up bigint, down bigint")
-    got = sorted(tuple(r) for r in traffic.device_sessions(df, gap_ms=10, bucket_ms=25).collect())
+    got = sorted(tuple(r) for r in traffic.device_sessions(df, gap_ms=10).collect())
     expected = []
     for dev in sorted({r[1] for r in rows}):
         recs = sorted(r for r in rows if r[1] == dev)

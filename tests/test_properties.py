@@ -248,3 +248,12 @@ def test_daily_appends_resume_without_duplicates(spark, sf001, tmp_dir):
     again = rows_of(append_daily_batches_job(spark, sf001, target=target))
     assert same_bag(first, again)
     assert len(again) == read_table(spark, sf001, "news_access").count()
+
+
+def test_folders_keep_empty_and_null_key_values(spark, tmp_dir):
+    from loglens.sources.files import partitioned_scan, partitioned_write
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "(empty)"), (4, "(empty)x"), (5, "a/b=c")], "id long, key string")
+    partitioned_write(df, f"{tmp_dir}/keyed", ["key"])
+    back = partitioned_scan(spark, f"{tmp_dir}/keyed", ["key"], df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert [r["id"] for r in back.where("key = ''").collect()] == [1]

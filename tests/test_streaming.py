@@ -173,25 +173,29 @@ def test_kafka_rows_decode_to_the_record_shape(spark):
     assert [(r[0], r[1]) for r in found] == [(17, ["u1", "shoes"])]
 
 
-def test_compacted_changelog_reads_like_the_full_log(spark, tmp_dir):
+def test_changelog_is_read_from_its_newest_whole_batch(spark, tmp_dir, monkeypatch):
     from pyspark.sql.types import StructType
 
-    from loglens.streaming.sinks import (changelog_writer, compact_changelog, init_changelog,
-                                         latest_rows)
+    from loglens.streaming import sinks
+    monkeypatch.setattr(sinks, "WHOLE_EVERY", 3)
     schema = StructType.fromDDL("word string, n bigint")
-    log_dir, snaps = os.path.join(tmp_dir, "log"), os.path.join(tmp_dir, "snap")
-    init_changelog(spark, log_dir, schema)
-    write = changelog_writer(log_dir)
-    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    write(spark.createDataFrame([("a", 3)], schema), 1)
-    write(spark.createDataFrame([("a", 3)], schema), 1)  # a retried batch
-    snapshot, upto = compact_changelog(spark, log_dir, schema, ["word"], snaps)
-    assert upto == 1
-    write(spark.createDataFrame([("b", 4), ("c", 1)], schema), 2)
-    full = sorted(tuple(r) for r in latest_rows(spark, log_dir, schema, ["word"]).collect())
-    quick = sorted(tuple(r) for r in latest_rows(spark, log_dir, schema, ["word"],
-                                                  snapshot, upto).collect())
-    assert full == quick == [("a", 3), ("b", 4), ("c", 1)]
+    sinks.init_changelog(spark, tmp_dir, schema)
+    write, state = sinks.changelog_writer(tmp_dir, schema, ["word"]), {}
+    for batch, changes in enumerate([{"a": 1, "b": 1}, {"a": 3}, {}, {"c": 1}, {"b": 4}, {}, {"a": 5}, {"d": 1}]):
+        for _ in range(1 + batch % 2):  # every other batch is retried
+            write(spark.createDataFrame(list(changes.items()), schema), batch)
+        state |= changes
+        rows = sinks.latest_rows(spark, tmp_dir, schema, ["word"])
+        assert as_dict(rows) == state
+    assert as_dict(spark.read.schema(schema).parquet(f"{tmp_dir}/batch_id=6")) == {"a": 5, "b": 4, "c": 1}
+
+
+def test_only_a_missing_table_counts_as_none(spark):
+    import pytest
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write = jdbc_snapshot_writer("jdbc:derby:memory:never_created", "snaps", props)  # the database isn't there at all
+    with pytest.raises(Exception, match="never_created"):
+        write(spark.createDataFrame([("a", 1)], "word string, n bigint"), 0)
 
 
 def test_a_continuous_query_serves_current_counts(spark, tmp_dir):
@@ -202,7 +206,7 @@ def test_a_continuous_query_serves_current_counts(spark, tmp_dir):
     write_records(src, 0, [line(0, 1, "a b")])
     agg = jobs.running_word_counts(jobs.once_each_stream(topic_stream(spark, src)))
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
-    query = jobs.start_update_aggregation(spark, agg, "continuous_test", out, ckpt,
+    query = jobs.start_update_aggregation(spark, agg, ["word"], "continuous_test", out, ckpt,
                                           processing_time="1 second")
     try:
         query.processAllAvailable()
