@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Candidates: tokens of 12 characters or more with a digit, and of 16 or more without.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}|[A-Za-z0-9+/_=-]{16,})")
 KINDS = ("assign", "access", "hex", "learned")
 
 LEFT, INSIDE, RIGHT, TAPS, FILTERS = 16, 48, 8, 4, 24
@@ -97,7 +98,7 @@ def train(examples: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs
 
     The outputs are calibrated on the held-back examples (a logistic curve over the raw
     output), and the threshold is the highest that still finds ``recall`` of the secrets
-    among them, but never below one half. Without examples of both kinds, or fewer than
+    among them. Without examples of both kinds, or fewer than
     20 secrets, the network reports nothing.
     """
     random = np.random.default_rng(seed)
@@ -129,7 +130,7 @@ def train(examples: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs
         slope, shift = max(0.1, slope - 0.02 * (miss * raw).mean()), shift - 0.1 * miss.mean()
     net.out, net.offset = net.out * slope, net.offset * slope + shift
     secrets = np.sort(net.score(examples[held])[truth == 1])
-    net.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))])) if len(secrets) else 2.0
+    net.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 2.0
     return net
 
 
@@ -164,14 +165,19 @@ def labelled_findings(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_on(docs: DataFrame, texts_at_most: int = 1_500, longest: int = 20_000) -> Network:
-    """Train on findings in a bounded sample: so many documents that assign a secret and as
-    many others with long tokens, none longer than ``longest`` characters."""
+    """Train on findings in a bounded sample: so many different texts that assign a secret and as
+    many others with long tokens, none longer than ``longest`` characters.
+
+    They are drawn by their hashes, so only the texts in the sample leave the executors.
+    """
     assigns = F.col("text").rlike(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=]""")
-    long_token = F.col("text").rlike("[A-Za-z0-9+/_=-]{16}")
-    usable = docs.select("text").where((F.char_length("text") <= longest) & long_token).withColumn("assigns", assigns)
-    texts = [r["text"] for own in (True, False) for r in
-             usable.where(F.col("assigns") == own).orderBy(F.xxhash64("text"), "text").limit(texts_at_most).select("text").collect()]
-    return train(*labelled_findings(texts))
+    long_token = F.col("text").rlike("[A-Za-z0-9+/_=-]{12}")
+    usable = docs.select("text", F.xxhash64("text").alias("hash")).where((F.char_length("text") <= longest) & long_token)
+    hashes = usable.select("hash", assigns.alias("assigns")).distinct()
+    drawn = [hashes.where(F.col("assigns") == own).orderBy("hash").limit(texts_at_most) for own in (True, False)]
+    sample = F.broadcast(drawn[0].union(drawn[1]))  # twice ``texts_at_most`` hashes
+    texts = usable.join(sample, "hash").groupBy("assigns", "hash").agg(F.min("text").alias("text")).toPandas()
+    return train(*labelled_findings(texts.sort_values(["assigns", "hash"], ascending=[False, True]).text.to_list()))
 
 
 def find_spans(text: str, network: Network) -> list[Span]:
