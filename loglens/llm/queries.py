@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.arc import arc_records, mark_revisits, read_archives, warc_records, write_warc
 from loglens.llm.bpe import Codec, read_ranks
 from loglens.llm.expressions import word_count
 from loglens.llm.hard_negatives import mine_hard_negatives
@@ -24,6 +25,7 @@ from loglens.llm.personal_data import find_personal_data
 from loglens.llm.secrets import scan_secrets
 from loglens.llm.secrets import train_on as train_secrets
 from loglens.llm.toxicity import score_toxicity, train_on
+from loglens.operators.partitioning import materialized
 from loglens.session import scratch_dir, table_path
 
 SHARDS = 16
@@ -147,3 +149,22 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[_count(kind) for kind in ("email", "ip", "card", "phone")],
         F.sha2(_written(F.filter("spans", lambda s: s["kind"] != "learned")).cast("binary"), 256).alias("base_sha256"),
         _written(F.col("spans")).alias("spans"))
+
+
+def converted_archives(spark: SparkSession, arc_dir: str) -> DataFrame:
+    """Convert the ARC files in a folder to WARC and tell what the new archives say of each page.
+
+    Pages carry their id in the HTTP header ``X-Page-Id``. Of pages with equal payloads the
+    one with the largest id is stored, and the others refer to it. An empty payload is a
+    payload like any other; a page without an id has a null ``page_id``.
+    """
+    warc = scratch_dir(spark, "warc")
+    page_id = F.expr(r"try_cast(regexp_extract(cast(http_header AS string), 'X-Page-Id: (-?\\d+)', 1) AS bigint)")
+    write_warc(mark_revisits(read_archives(spark, arc_dir, arc_records), page_id), warc)
+    found = materialized(read_archives(spark, warc, warc_records).select(
+        page_id.alias("page_id"), "record_id", "warc_type", "refers_to", "payload_length", "payload_digest"), "warc-records")
+    first = found.where("warc_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_length").alias("first_length"))
+    return found.join(first, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_length", "first_length").alias("payload_bytes"), "payload_digest",
+        F.col("warc_type").alias("record_type"), F.col("first_page").alias("refers_to"))
