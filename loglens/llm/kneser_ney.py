@@ -1,12 +1,14 @@
-"""Quality filter: perplexity under an interpolated modified Kneser-Ney model of characters.
+"""Quality filter: perplexity under an interpolated modified Kneser-Ney model of text bytes.
 
-The model counts character n-grams of trusted texts, one model for each language. All
+The model counts n-grams of the UTF-8 bytes of trusted texts, one model for each language.
+Bytes keep every script apart without a table of characters: five of them are five Latin
+letters, or a Chinese character and most of the one before it. All
 counts, discounts and probabilities are tables keyed by language and n-gram, built up
 order by order through joins. A text is kept if its perplexity is no higher than a
 quantile of the perplexities of trusted texts in its language that were not counted.
 
-An n-gram is a long: 12 bits for each character, the last one lowest. Characters above
-U+0FFE are folded into that range.
+An n-gram is a long: 9 bits for each byte plus one, the last one lowest; 0 stands before
+the start of the text.
 """
 
 from __future__ import annotations
@@ -16,39 +18,42 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.partitioning import compact_writes, materialized
 
-ORDER, BITS = 5, 12
-#: Characters of one language, about, that are scored together.
-BLOCK_CHARACTERS = 8_000_000
-#: Log probability of a character of which nothing is known.
-_UNKNOWN = -BITS * math.log(2)
+ORDER, BITS = 5, 9
+#: Bytes of text, about, that are scored together.
+BLOCK_BYTES = 8_000_000
+#: Log probability of a byte of which nothing is known.
+_UNKNOWN = -math.log(256)
 _ANY = "language"
 
 
-def _characters(text: str) -> np.ndarray:
-    """The text's characters as numbers from 1, after ``ORDER - 1`` zeros for its start."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    codes = np.where(codes < (1 << BITS) - 1, codes + 1, codes % ((1 << BITS) - 2) + 1)
-    return np.concatenate([np.zeros(ORDER - 1, np.int64), codes])
+def _symbols(text: bytes | None) -> np.ndarray:
+    """The text's bytes as numbers from 1, after ``ORDER - 1`` zeros for its start."""
+    found = np.zeros(ORDER - 1 + len(text or b""), np.int64)
+    found[ORDER - 1:] = np.frombuffer(text or b"", np.uint8)
+    found[ORDER - 1:] += 1
+    return found
 
 
-def _grams(characters: np.ndarray, order: int) -> np.ndarray:
-    """The ``order``-gram that ends at each character of the text."""
-    ends = len(characters) - ORDER + 1
+def _grams(symbols: np.ndarray, order: int) -> np.ndarray:
+    """The ``order``-gram that ends at each byte of the text."""
+    ends = len(symbols) - ORDER + 1
     grams = np.zeros(ends, np.int64)
     for i in range(ORDER - order, ORDER):
-        grams = (grams << BITS) | characters[i:i + ends]
+        grams = (grams << BITS) | symbols[i:i + ends]
     return grams
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """``n`` of each (``language``, ``gram``) of the highest order over all ``text`` rows.
 
-    Every task adds up its own texts first, in steps of a few million characters.
+    Every task adds up its own texts first, in steps of a few million bytes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def added(parts: dict) -> Iterator[pa.RecordBatch]:
@@ -60,7 +65,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         parts, held = {}, 0
         for batch in batches:
             for language, text in zip(batch.column(_ANY), batch.column("text"), strict=True):
-                grams = _grams(_characters(text.as_py() or ""), ORDER)
+                grams = _grams(_symbols(text.as_py()), ORDER)
                 parts.setdefault(language.as_py(), []).append(grams)
                 held += len(grams)
                 if held > 8_000_000:
@@ -68,7 +73,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                     parts, held = {}, 0
         yield from added(parts)
 
-    counted = texts.select(_ANY, "text").mapInArrow(run, f"{_ANY} string, gram long, n long")
+    counted = texts.select(_ANY, F.col("text").cast("binary")).mapInArrow(run, f"{_ANY} string, gram long, n long")
     return counted.groupBy(_ANY, "gram").agg(F.sum("n").alias("n"))
 
 
@@ -88,8 +93,8 @@ def probabilities(counts: DataFrame) -> DataFrame:
     """Log probabilities of all seen n-grams and log weights of their contexts.
 
     Returns ``language``, ``level``, ``gram``, ``value``: level k holds the interpolated
-    log probability of k-grams, level -k the weight that a k-character context leaves to
-    shorter ones. Below the highest order an n-gram counts once for each character that
+    log probability of k-grams, level -k the weight that a k-byte context leaves to
+    shorter ones. Below the highest order an n-gram counts once for each byte that
     precedes it somewhere.
     """
     by_order = {ORDER: materialized(counts, "gram-counts")}
@@ -104,7 +109,7 @@ def probabilities(counts: DataFrame) -> DataFrame:
         contexts = counted.groupBy(_ANY, "context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("left"))
         joined = counted.join(contexts, [_ANY, "context"])
         if lower is None:
-            below = F.lit(1.0 / (1 << BITS))
+            below = F.lit(1.0 / 256)
         else:
             joined = joined.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << (BITS * (k - 1))) - 1))).join(
                 lower.select(_ANY, F.col("gram").alias("suffix"), F.col("p").alias("below")), [_ANY, "suffix"])
@@ -120,7 +125,7 @@ def probabilities(counts: DataFrame) -> DataFrame:
 
 
 def _suffix(order: int) -> Column:
-    """The last ``order`` characters of ``gram``."""
+    """The last ``order`` bytes of ``gram``."""
     return F.col("gram").bitwiseAND(F.lit((1 << (BITS * order)) - 1))
 
 
@@ -129,7 +134,7 @@ def gram_scores(wanted: DataFrame, model: DataFrame) -> DataFrame:
 
     An n-gram that the model lacks has the probability of its suffix times the weight
     that its context leaves. Every suffix is looked up once, so a key of these joins has
-    no more rows than there are characters that can stand before or after it.
+    no more rows than there are bytes that can stand before or after it.
     """
     def level(k: int, key: str, value: str) -> DataFrame:
         return model.where(F.col("level") == k).select(_ANY, F.col("gram").alias(key), F.col("value").alias(value))
@@ -149,55 +154,97 @@ def gram_scores(wanted: DataFrame, model: DataFrame) -> DataFrame:
     return materialized(scores, "gram-scores")
 
 
-def _block_grams(block: pa.Table) -> pa.Table:
-    """The distinct n-grams of a block of texts."""
-    grams, held = [np.empty(0, np.int64)], 0
-    for text in block.column("text"):
-        grams.append(_grams(_characters(text.as_py() or ""), ORDER))
-        held += len(grams[-1])
-        if held > 2_000_000:
-            grams, held = [np.unique(np.concatenate(grams))], 0
-    grams = np.unique(np.concatenate(grams))
-    same = [pa.repeat(block.column(c)[0], len(grams)) for c in (_ANY, "block")]
-    return pa.table([*same, pa.array(grams)], [_ANY, "block", "gram"])
+def _text_blocks(docs: DataFrame) -> DataFrame:
+    """Pack the rows of ``docs`` into compressed blocks of one ``language``.
 
+    Returns ``language``, ``block`` (a hash of the contents) and ``texts``, an Arrow stream
+    of ``doc_id`` and ``text``. Every task packs what it reads, so nothing is shuffled.
+    """
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        languages = rows.column(_ANY)
+        for language in languages.unique():
+            own = rows.filter(pc.equal(languages, language) if language.is_valid else pc.is_null(languages)).drop_columns([_ANY])
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(own)
+            texts = out.getvalue().to_pybytes()
+            block = int.from_bytes(xxhash.xxh3_64_digest(texts), signed=True)
+            yield pa.RecordBatch.from_arrays([pa.array([language.as_py()], pa.string()), pa.array([block]), pa.array([texts])],
+                                             [_ANY, "block", "texts"])
 
-def _add_up(block: pa.Table, scores: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield from packed(held)
+                held, size = [], 0
+        if held:
+            yield from packed(held)
+
+    return docs.select("doc_id", _ANY, F.col("text").cast("binary")).mapInArrow(run, f"{_ANY} string, block long, texts binary")
+
+
+def _unpacked(texts: pa.Scalar) -> pa.Table:
+    with pa.ipc.open_stream(texts.as_buffer()) as stream:
+        return stream.read_all()
+
+
+def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each block of texts."""
+    for batch in batches:
+        for language, block, texts in zip(*batch.columns, strict=True):
+            grams, held = [np.empty(0, np.int64)], 0
+            for text in _unpacked(texts).column("text"):
+                grams.append(_grams(_symbols(text.as_py()), ORDER))
+                held += len(grams[-1])
+                if held > 2_000_000:
+                    grams, held = [np.unique(np.concatenate(grams))], 0
+            grams = np.unique(np.concatenate(grams))
+            yield pa.RecordBatch.from_arrays([pa.repeat(language, len(grams)), pa.repeat(block, len(grams)), pa.array(grams)],
+                                             [_ANY, "block", "gram"])
+
+
+def _add_up(blocks: pa.Table, scores: pa.Table) -> pa.Table:
     """``n_chars`` and ``log_p`` of each text of a block, given the scores of its n-grams."""
     keys, values = scores.column("gram").to_numpy(), scores.column("value").to_numpy()
     order = np.argsort(keys)
     keys, values = np.append(keys[order], -1), np.append(values[order], _UNKNOWN)
-    lengths, sums = [], []
-    for text in block.column("text"):
-        grams = _grams(_characters(text.as_py() or ""), ORDER)
-        at = np.searchsorted(keys[:-1], grams)
-        lengths.append(len(grams))
-        sums.append(float(np.where(keys[at] == grams, values[at], _UNKNOWN).sum()))
-    return pa.table([block.column("doc_id"), block.column(_ANY), pa.array(lengths, pa.int64()), pa.array(sums, pa.float64())],
-                    ["doc_id", _ANY, "n_chars", "log_p"])
+    parts = []
+    for language, texts in zip(blocks.column(_ANY), blocks.column("texts"), strict=True):
+        rows, lengths, sums = _unpacked(texts), [], []
+        for text in rows.column("text"):
+            symbols = _symbols(text.as_py())
+            grams = _grams(symbols, ORDER)
+            at = np.searchsorted(keys[:-1], grams)
+            # all bytes of a character but the first are from 0x80 to 0xBF
+            lengths.append(len(grams) - int(np.count_nonzero((symbols > 0x80) & (symbols <= 0xC0))))
+            sums.append(float(np.where(keys[at] == grams, values[at], _UNKNOWN).sum()))
+        parts.append(pa.table([rows.column("doc_id"), pa.repeat(language, len(rows)), pa.array(lengths, pa.int64()),
+                               pa.array(sums, pa.float64())], ["doc_id", _ANY, "n_chars", "log_p"]))
+    return pa.concat_tables(parts)
 
 
 def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``language``, ``n_chars`` and ``perplexity`` by character of every whole text.
 
-    Texts are dealt into blocks of one language. The distinct n-grams of each block are
-    joined with the model, and the block's texts then meet only the scores they need, so
-    no process holds more of the model than that. Null for texts without characters; a
-    language without a model gets the worst value.
+    Texts are packed into blocks of one language where they are read. The distinct n-grams
+    of each block are joined with the model, and the block's texts then meet only the
+    scores they need, so no process holds more of the model than that. Null for texts
+    without characters; a language without a model gets the worst value. Repeated rows and
+    null ids are scored like all others.
     """
     with compact_writes(docs.sparkSession):
         model = materialized(model, "language-model")
-        docs = docs.select("doc_id", _ANY, "text")
-        blocks = materialized(docs.groupBy(F.col(_ANY).alias("l")).agg(
-            F.ceil((F.coalesce(F.sum(F.char_length("text")), F.lit(0)) + 1) / BLOCK_CHARACTERS).alias("blocks")), "text-blocks")
-        dealt = docs.join(F.broadcast(blocks), F.expr(f"{_ANY} <=> l")).select(  # a row for each language
-            "doc_id", _ANY, "text", F.pmod(F.xxhash64("doc_id", "text"), "blocks").alias("block"))
-        modelled = F.broadcast(model.where("level = 0").select(_ANY).distinct())
-        grams = materialized(dealt.join(modelled, _ANY, "left_semi").groupBy(_ANY, "block").applyInArrow(
+        blocks = materialized(_text_blocks(docs), "text-blocks")
+        modelled = F.broadcast(model.where("level = 0").select(_ANY).distinct())  # a row for each language
+        grams = materialized(blocks.join(modelled, _ANY, "left_semi").mapInArrow(
             _block_grams, f"{_ANY} string, block long, gram long"), "block-grams")
         known = grams.join(gram_scores(grams.select(_ANY, "gram").distinct(), model), [_ANY, "gram"])
         kind = docs.schema["doc_id"].dataType.simpleString()
-        scored = materialized(dealt.groupBy(_ANY, "block").cogroup(known.groupBy(_ANY, "block")).applyInArrow(
+        scored = materialized(blocks.groupBy(_ANY, "block").cogroup(known.groupBy(_ANY, "block")).applyInArrow(
             _add_up, f"doc_id {kind}, {_ANY} string, n_chars long, log_p double"), "perplexities")
     return scored.select("doc_id", _ANY, "n_chars", F.when(
         F.col("n_chars") > 0, F.exp(-F.col("log_p") / F.col("n_chars"))).alias("perplexity"))

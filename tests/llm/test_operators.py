@@ -261,7 +261,7 @@ def test_perplexity_tells_noise_from_text(spark, odd_docs):
     model = kneser_ney.probabilities(kneser_ney.count_grams(docs.where("doc_id < 50")))
     ones = model.where("level = 1").agg(F.sum(F.exp("value")), F.count("*")).first()
     left = model.where("level = 0").agg(F.max(F.exp("value"))).first()[0]
-    assert abs(ones[0] + left * (1 - ones[1] / 4096) - 1) < 1e-9  # what characters not seen get adds up to one
+    assert abs(ones[0] + left * (1 - ones[1] / 256) - 1) < 1e-9  # what bytes not seen get adds up to one
 
 
 def test_model_is_joined_and_never_gathered(spark, monkeypatch):
@@ -273,7 +273,7 @@ def test_model_is_joined_and_never_gathered(spark, monkeypatch):
     table = {(r["language"], r["level"], r["gram"]): r["value"] for r in model.collect()}
 
     def log_p(language, text):
-        total, codes = 0.0, kneser_ney._characters(text)
+        total, codes = 0.0, kneser_ney._symbols(text.encode())
         for grams in zip(*[kneser_ney._grams(codes, k).tolist() for k in range(5, 0, -1)], strict=True):
             for k, gram in zip(range(5, 0, -1), grams, strict=True):
                 if (language, k, gram) in table:
@@ -281,7 +281,7 @@ def test_model_is_joined_and_never_gathered(spark, monkeypatch):
                     break
                 total += table.get((language, 1 - k, gram >> kneser_ney.BITS), 0.0)
             else:
-                total -= kneser_ney.BITS * np.log(2)
+                total -= np.log(256)
         return total
 
     def gathered(*_):
@@ -289,9 +289,22 @@ def test_model_is_joined_and_never_gathered(spark, monkeypatch):
 
     for name in ("toArrow", "toPandas", "collect"):
         monkeypatch.setattr(type(docs), name, gathered)
-    monkeypatch.setattr(kneser_ney, "BLOCK_CHARACTERS", 500)  # so that there are several blocks
+    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 500)  # so that there are several blocks
     scored = kneser_ney.perplexities(docs, model)
     monkeypatch.undo()
     got = {r["doc_id"]: r["perplexity"] for r in scored.collect()}
     want = {r["doc_id"]: np.exp(-log_p(r["language"], r["text"]) / len(r["text"])) for r in docs.where("text != ''").collect()}
     assert len(got) == docs.count() and {i: p for i, p in got.items() if p is not None} == pytest.approx(want, rel=1e-9)
+
+
+def test_characters_of_large_scripts_are_told_apart(spark):
+    rng = random.Random(9)
+    common = [chr(0x4E00 + i) for i in range(0, 900, 3)]  # made-up texts of Chinese characters
+    shifted = [chr(ord(c) + 4_094) for c in common]
+    texts = [(i, "zh", "".join(rng.choices(common if i < 300 else shifted, k=200))) for i in range(320)]
+    docs = spark.createDataFrame([*texts, texts[0], (None, "zh", texts[1][2])], "doc_id long, language string, text string")
+    got = kneser_ney.quality_filter(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    assert len(got) == 322 and all(r["n_chars"] == 200 for r in got)
+    assert not any(r["kept"] for r in got if (r["doc_id"] or 0) >= 300)
+    assert sum(r["kept"] for r in got if (r["doc_id"] or 0) < 300) >= 295
+    assert kneser_ney.quality_filter(docs.limit(0), docs.select("doc_id").limit(0)).count() == 0
