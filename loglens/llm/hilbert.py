@@ -56,30 +56,48 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return let(let(let(turned, gray), flip) if bits > 1 else let(turned, gray), interleave)
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column; strings count by their first seven bytes."""
+def _comparable(df: DataFrame, name: str) -> Column:
+    """The column as a long, double or string with the order of its values."""
     kind = df.schema[name].dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(start, 16, 10).cast("long")
+        return F.hex(name) if isinstance(kind, T.BinaryType) else F.col(name)
     return F.col(name).cast("double" if isinstance(kind, (T.DoubleType, T.FloatType)) else "long")
 
 
+def _string_cuts(values: DataFrame, parts: int) -> list[str]:
+    """Values that cut the column ``value`` into ``parts`` runs with about as many rows.
+
+    Values are compared as a whole, so names that begin alike are told apart. The last
+    value of a run is repeated for every run that its rows fill.
+    """
+    counts = values.where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
+    ranked = running_totals(counts, [F.col("value")], F.col("rows"))
+    total = ranked.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    runs = ranked.groupBy(F.expr(f"before * {parts} DIV {max(total, 1)}").alias("run")).agg(F.max("value").alias("cut"))
+    found = sorted(map(tuple, runs.collect()))  # ``parts`` rows at most
+    return [cut for (run, cut), (following, _) in zip(found, found[1:]) for _ in range(following - run)]
+
+
 def grid_cells(df: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
     """Cell number (0 to ``2**bits - 1``) of each dimension, cut at its quantiles.
 
-    The cut points are approximate quantiles of the whole column, so each cell holds
-    about as many rows; null goes to cell 0, and so does a value below all cuts.
+    The cut points are quantiles of the whole column (approximate ones for numbers), so
+    each cell holds about as many rows; null goes to cell 0, and so does a value below all
+    cuts.
     """
+    values = [_comparable(df, d) for d in dimensions]
+    strings = [isinstance(df.schema[d].dataType, (T.StringType, T.BinaryType)) for d in dimensions]
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(_as_number(df, d), steps, 10_000).alias(f"c{i}")
-                    for i, d in enumerate(dimensions)]).first()
+    numbers = df.agg(F.count("*"), *[F.percentile_approx(v, steps, 10_000).alias(d) for d, v, text in zip(
+        dimensions, values, strings, strict=True) if not text]).first()
 
     def cell(value: Column, cut_points: list | None) -> Column:
-        literals = F.array(*[F.lit(v) for v in sorted(set(cut_points or [0]))])
-        return F.coalesce(F.size(F.filter(literals, lambda cut: cut < value)), F.lit(0))
+        if not cut_points:
+            return F.lit(0)
+        return F.size(F.filter(F.array(*map(F.lit, cut_points)), lambda cut: cut < value))
 
-    return [cell(_as_number(df, d), c) for d, c in zip(dimensions, cuts, strict=True)]
+    return [cell(v, _string_cuts(df.select(v.alias("value")), 1 << bits) if text else numbers[d])
+            for d, v, text in zip(dimensions, values, strings, strict=True)]
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int = 5) -> DataFrame:

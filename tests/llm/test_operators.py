@@ -53,6 +53,17 @@ def test_shards_are_even_and_narrow(spark, odd_docs, tmp_dir):
     assert all(r[1] < 32 and r[2] < 32 for r in spans)
 
 
+def test_names_that_begin_alike_get_shards_of_their_own(spark):
+    rows = [(f"https://example.org/source-{i % 8}", bytes([7] * 9 + [i % 8]), i) for i in range(800)]
+    table = spark.createDataFrame([*rows, (None, None, None)], "source string, digest binary, n long")
+    cells = table.select("source", *[c.alias(f"c{i}") for i, c in enumerate(hilbert.grid_cells(table, ["source", "digest", "n"], 3))])
+    found = {r["source"]: (r["c0"], r["c1"]) for r in cells.distinct().collect()}
+    assert found == {f"https://example.org/source-{i}": (i, i) for i in range(8)} | {None: (0, 0)}
+    sources = hilbert.hilbert_shards(table, ["source", "n"], 16).groupBy("shard").agg(F.count_distinct("source").alias("sources"))
+    assert sources.agg(F.max("sources")).first()[0] <= 4
+    assert hilbert.hilbert_shards(table.limit(0), ["source", "n"], 16).count() == 0
+
+
 def test_shard_files_hold_whole_documents(spark, tmp_dir, monkeypatch):
     docs = spark.createDataFrame([(i, t, "en", f"s{i % 3}", 0) for i, t in enumerate(ODD_TEXTS)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
