@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.partitioning import compact_writes, materialized
+from loglens.session import scratch_dir
 
 ORDER, BITS = 5, 9
-#: Bytes of text, about, that are scored together.
+#: Bytes of text, about, that are scored together; a task holds a few times as many while it packs them.
 BLOCK_BYTES = 8_000_000
+#: Blocks are scored in so many turns, so only a part of the texts is in shuffles at any time.
+TURNS = 5
 #: Log probability of a byte of which nothing is known.
 _UNKNOWN = -math.log(256)
 _ANY = "language"
@@ -165,20 +169,22 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
         languages = rows.column(_ANY)
         for language in languages.unique():
             own = rows.filter(pc.equal(languages, language) if language.is_valid else pc.is_null(languages)).drop_columns([_ANY])
-            out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_table(own)
-            texts = out.getvalue().to_pybytes()
-            block = int.from_bytes(xxhash.xxh3_64_digest(texts), signed=True)
-            yield pa.RecordBatch.from_arrays([pa.array([language.as_py()], pa.string()), pa.array([block]), pa.array([texts])],
-                                             [_ANY, "block", "texts"])
+            step = max(1, len(own) // (own.nbytes // BLOCK_BYTES + 1))
+            for start in range(0, len(own), step):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_table(own.slice(start, step))
+                texts = out.getvalue().to_pybytes()
+                block = int.from_bytes(xxhash.xxh3_64_digest(texts), signed=True)
+                yield pa.RecordBatch.from_arrays([pa.array([language.as_py()], pa.string()), pa.array([block]), pa.array([texts])],
+                                                 [_ANY, "block", "texts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size >= BLOCK_BYTES:
+            if size >= 4 * BLOCK_BYTES:
                 yield from packed(held)
                 held, size = [], 0
         if held:
@@ -238,14 +244,21 @@ def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """
     with compact_writes(docs.sparkSession):
         model = materialized(model, "language-model")
-        blocks = materialized(_text_blocks(docs), "text-blocks")
+        turn = F.pmod("block", F.lit(TURNS)).cast("int")
+        packed, folder = _text_blocks(docs).withColumn("turn", turn), scratch_dir(docs.sparkSession, "text-blocks")
+        packed.write.partitionBy("turn").parquet(folder)
+        blocks = docs.sparkSession.read.schema(packed.schema).parquet(folder)
         modelled = F.broadcast(model.where("level = 0").select(_ANY).distinct())  # a row for each language
-        grams = materialized(blocks.join(modelled, _ANY, "left_semi").mapInArrow(
+        grams = materialized(blocks.drop("turn").join(modelled, _ANY, "left_semi").mapInArrow(
             _block_grams, f"{_ANY} string, block long, gram long"), "block-grams")
-        known = grams.join(gram_scores(grams.select(_ANY, "gram").distinct(), model), [_ANY, "gram"])
-        kind = docs.schema["doc_id"].dataType.simpleString()
-        scored = materialized(blocks.groupBy(_ANY, "block").cogroup(known.groupBy(_ANY, "block")).applyInArrow(
-            _add_up, f"doc_id {kind}, {_ANY} string, n_chars long, log_p double"), "perplexities")
+        scores = gram_scores(grams.select(_ANY, "gram").distinct(), model)
+        kind, parts = docs.schema["doc_id"].dataType.simpleString(), []
+        for i in range(TURNS):
+            known = grams.where(turn == i).join(scores, [_ANY, "gram"])
+            parts.append(materialized(blocks.where(F.col("turn") == i).groupBy(_ANY, "block").cogroup(
+                known.groupBy(_ANY, "block")).applyInArrow(
+                _add_up, f"doc_id {kind}, {_ANY} string, n_chars long, log_p double"), "perplexities"))
+        scored = reduce(DataFrame.unionByName, parts)
     return scored.select("doc_id", _ANY, "n_chars", F.when(
         F.col("n_chars") > 0, F.exp(-F.col("log_p") / F.col("n_chars"))).alias("perplexity"))
 
@@ -265,8 +278,9 @@ def quality_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.95,
     small = materialized(trusted, "trusted-ids")
     small = F.broadcast(small) if small.count() <= 4 * 1_000_000 else small
     held_back = F.xxhash64(F.lit("threshold"), "doc_id") % 5 == 0
-    learned = docs.join(small, "doc_id", "left_semi").where(~held_back)
-    scored = perplexities(docs, probabilities(count_grams(learned)))
+    with compact_writes(docs.sparkSession):
+        learned = docs.join(small, "doc_id", "left_semi").where(~held_back)
+        scored = perplexities(docs, probabilities(count_grams(learned)))
     limits = (scored.join(small, "doc_id", "left_semi").where(held_back & F.col("perplexity").isNotNull())
               .groupBy(_ANY).agg(F.percentile_approx("perplexity", quantile).alias("q"), F.median(F.log("perplexity")).alias("middle")))
     limits = limits.select(F.col(_ANY).alias("l"), "middle", (F.col("q") * tolerance).alias("threshold"))
