@@ -9,6 +9,7 @@ time, can move the watermark on. The jobs over stored messages end with one.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, StructType
 
 from loglens.plans.records import MESSAGE_IDENTITY, valid_topic_messages
+from loglens.session import DEFAULT_CONF
 from loglens.sources.tables import schema_of
 from loglens.streaming.jobs import MAX_LATENESS, locations, run_append
 from loglens.streaming.sources import record_folder_stream, topic_stream
@@ -43,6 +45,21 @@ def _with_heartbeats(messages: DataFrame, heartbeats: DataFrame) -> DataFrame:
     return timed.where(F.when(F.col("msg_time").isNotNull(), F.col("topic") != HEARTBEAT))
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Where these streams keep their state: in RocksDB, which state with timers needs, and in one part for each core.
+
+    Every part is loaded and committed in every micro-batch, however few rows it holds.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    settings = {provider: DEFAULT_CONF[provider]}
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # a remote (Spark Connect) session has no local context
+        return settings
+    parts = "spark.sql.shuffle.partitions"
+    return settings | {parts: str(min(cores, int(spark.conf.get(parts))))}
+
+
 def _drained(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame], checkpoint: str | None,
              at_end: bool, max_files_per_trigger: int | None) -> DataFrame:
     """Run a stream over all stored messages; ``at_end`` says that no others will follow."""
@@ -51,13 +68,16 @@ def _drained(spark: SparkSession, data_dir: str, name: str, build: Callable[[Dat
     send_heartbeat(spark, beats, None)
 
     def run() -> DataFrame:
-        return run_append(spark, build(record_folder_stream(spark, beats)), name, out, ckpt, emits_on_watermark=True)
+        return run_append(spark, build(record_folder_stream(spark, beats)), name, out, ckpt, emits_on_watermark=True,
+                          settings=state_settings(spark))
 
-    result = run()
+    # without a limit on files all new messages are in one micro-batch, and the last heartbeat can be in it too
+    result = run() if max_files_per_trigger or not at_end else None
     if at_end:
         last = spark.read.schema(schema_of("topic_records")).parquet(f"{data_dir.rstrip('/')}/topic_records.parquet").agg(F.max("msg_time")).first()[0]
         if last is not None:
-            send_heartbeat(spark, beats, last + 3 * WITHIN)
+            send_heartbeat(spark, beats, last + 4 * WITHIN)  # past the lateness and the longest window
+        if last is not None or result is None:
             result = run()
     return result
 
@@ -67,18 +87,28 @@ RUNS = "user string, searched_at timestamp, product_clicked_at timestamp, ad_cli
 STEPS = {"searches": 2, "product_clicks": 3, "ad_clicks": 2}
 
 
-def first_run(searches: list[int], clicks: list[int], ad: int, within: int) -> tuple[int, int] | None:
-    """The latest product click before ``ad`` and the latest search before that, if the search is recent enough."""
-    click = max((t for t in clicks if t < ad), default=None)
-    search = None if click is None else max((t for t in searches if t < click), default=None)
-    return None if search is None or ad - search > within else (search, click)
+def completed_runs(searches: list[int], clicks: list[int], ads: list[int], within: int) -> list[tuple[int, int, int]]:
+    """Runs of search, product click and ad click among sorted times, ad click by ad click.
+
+    A run takes the latest product click before the ad click and the latest search before that. It uses
+    up all steps until its end.
+    """
+    runs, used = [], None
+    for ad in ads:
+        at = bisect_left(clicks, ad) - 1
+        before = bisect_left(searches, clicks[at]) - 1 if at >= 0 else -1
+        if before >= 0 and ad - searches[before] <= within and (used is None or searches[before] > used):
+            runs.append((searches[before], clicks[at], ad))
+            used = ad
+    return runs
 
 
 class FunnelSteps(StatefulProcessor):
     """One user's recent steps; an ad click is judged once the watermark has passed it.
 
     Times are microseconds. Steps that are too old for any ad click to come are dropped,
-    and a user without steps has no state.
+    and a user without steps has no state. A user's timer is set for what is due first, and
+    then does all that is due.
     """
 
     def __init__(self, within: dt.timedelta = WITHIN) -> None:
@@ -88,36 +118,40 @@ class FunnelSteps(StatefulProcessor):
         self.handle = handle
         self.steps = handle.getValueState("steps", "searches array<bigint>, product_clicks array<bigint>, ad_clicks array<bigint>")
 
-    def _load(self) -> dict[str, set[int]]:
-        held = self.steps.get() if self.steps.exists() else ((), (), ())
-        return {name: set(times or ()) for name, times in zip(STEPS, held, strict=True)}
+    def _load(self) -> list[list[int]]:
+        return [list(times or ()) for times in self.steps.get() or ((), (), ())]
+
+    def _due(self, steps: list[list[int]]) -> int | None:
+        """When an ad click can be judged or a step is too old, in milliseconds."""
+        searches, clicks, ads = steps
+        due = [times[0] + wait for times, wait in ((searches, self.within), (clicks, self.within), (ads, 0)) if times]
+        return min(due) // 1_000 + 1 if due else None
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        steps, wake, newest = self._load(), set(), 0
+        held = self._load()
+        steps = dict(zip(STEPS, map(set, held), strict=True))
         for row in rows:
             steps[row.topic].add(row.at)
-            newest = max(newest, row.at)
-            if row.topic == "ad_clicks":
-                wake.add(row.at)
-        self.steps.update(tuple(sorted(times) for times in steps.values()))
-        # once an ad click can be judged, and once all of these steps are too old
-        for at in wake | {newest + self.within}:
-            self.handle.registerTimer(at // 1_000 + 1)
+        new = [sorted(times) for times in steps.values()]
+        self.steps.update(tuple(new))
+        due = self._due(new)
+        if due != self._due(held):  # steps are only added here, so it can only be earlier
+            self.handle.registerTimer(due)
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[Row]:
-        steps, now = self._load(), timerValues.getCurrentWatermarkInMs() * 1_000
-        searches, clicks, ads = steps.values()
-        runs = []
-        for ad in sorted(t for t in ads if t < now):
-            found = first_run(sorted(searches), sorted(clicks), ad, self.within)
-            if found:
-                runs.append((*found, ad))
-                searches, clicks = ({t for t in times if t > ad} for times in (searches, clicks))
-        left = [sorted(t for t in times if t >= now - self.within) for times in (searches, clicks)]
-        left.append(sorted(t for t in ads if t >= now))
+        steps = self._load()
+        if not any(steps):
+            return
+        searches, clicks, ads = steps
+        now = timerValues.getCurrentWatermarkInMs() * 1_000
+        judged = bisect_left(ads, now)
+        runs = completed_runs(searches, clicks, ads[:judged], self.within)
+        oldest = max(now - self.within, runs[-1][2] + 1 if runs else 0)
+        left = [searches[bisect_left(searches, oldest):], clicks[bisect_left(clicks, oldest):], ads[judged:]]
         if any(left):
             self.steps.update(tuple(left))
+            self.handle.registerTimer(self._due(left))
         else:
             self.steps.clear()
         for run in runs:
