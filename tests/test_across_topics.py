@@ -118,3 +118,15 @@ def test_searches_wait_for_a_click_across_a_restart(spark, tmp_dir):
                            message("searches", 1, 0, "b kw")])
     last = funnel.searches_without_click(spark, src, ckpt)
     assert sorted((r["user"], r["msg_offset"]) for r in last.collect()) == [("b", 1), ("d", 3), ("e", 4)]
+
+
+def test_funnel_runs_in_a_session_that_keeps_state_elsewhere(spark, tmp_dir):
+    write_records(tmp_dir, 0, [message("searches", 0, 0, "a kw"), message("product_clicks", 0, 60, "a p c"), message("ad_clicks", 0, 90, "17 a")])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own, other = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, other)
+    try:
+        assert [r["user"] for r in funnel.live_ad_funnel(spark, tmp_dir).collect()] == ["a"]
+        assert spark.conf.get(key) == other
+    finally:
+        spark.conf.set(key, own)
