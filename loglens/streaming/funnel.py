@@ -185,18 +185,26 @@ def live_ad_funnel(spark: SparkSession, data_dir: str, checkpoint: str | None =
 
 
 # ---------------------------------------------------------------- searches without a click
-def unanswered_searches(messages: Callable[[], DataFrame], heartbeats: DataFrame, within: str = "30 minutes") -> DataFrame:
+def unanswered_searches(messages: DataFrame, heartbeats: DataFrame, within: dt.timedelta = WITHIN) -> DataFrame:
     """Searches that their user didn't follow by a product click ``within`` a time, as a stream.
 
-    An outer join of two streams: a search waits in the state store until the watermark says
-    that no click can answer it any more. ``messages`` makes a new reader of the same stream.
+    A user's steps are gathered in windows of twice that time, each starting ``within`` after the one
+    before. A search belongs to the window that has it in its first half, which has every click that can
+    answer it, and is reported once the watermark has passed the window.
     """
-    searches = _with_heartbeats(valid_topic_messages(messages(), "searches", 2), heartbeats).dropDuplicatesWithinWatermark(list(MESSAGE_IDENTITY))
-    searches = searches.select("kafka_partition", "msg_offset", "msg_time", F.get("fields", 0).alias("user"), F.get("fields", 1).alias("keyword"))
-    clicks = _with_heartbeats(valid_topic_messages(messages(), "product_clicks", 3), heartbeats).select(
-        F.get("fields", 0).alias("clicker"), F.col("msg_time").alias("clicked_at"))
-    answered = (F.col("user") == F.col("clicker")) & F.col("clicked_at").between(F.col("msg_time"), F.col("msg_time") + F.expr(f"INTERVAL {within}"))
-    return searches.join(clicks, answered, "left").where("clicker IS NULL").drop("clicker", "clicked_at")
+    searches = valid_topic_messages(messages, "searches", 2).withColumn("keyword", F.get("fields", 1))
+    clicks = valid_topic_messages(messages, "product_clicks", 3).withColumn("keyword", F.lit(None).cast("string"))
+    steps = searches.unionByName(clicks).select(*MESSAGE_IDENTITY, "msg_time", F.get("fields", 0).alias("user"), "keyword")
+    size = within // dt.timedelta(microseconds=1)
+    placed = _with_heartbeats(steps, heartbeats).withColumn("span", F.window("msg_time", f"{2 * size} microseconds", f"{size} microseconds"))
+    is_search = F.col("topic") == "searches"
+    wanted = placed.where(~is_search | (F.col("msg_time") < F.col("span.start") + F.lit(within)))
+    # sets, so that copies of a message count once
+    gathered = wanted.groupBy("span", "user").agg(
+        F.collect_set(F.when(is_search, F.struct("kafka_partition", "msg_offset", "msg_time", "keyword"))).alias("searches"),
+        F.collect_set(F.when(~is_search, F.col("msg_time"))).alias("clicks"))
+    open_ones = F.filter("searches", lambda s: ~F.exists("clicks", lambda c: c.between(s["msg_time"], s["msg_time"] + F.lit(within))))
+    return gathered.select("user", F.inline(open_ones)).select("kafka_partition", "msg_offset", "msg_time", "user", "keyword")
 
 
 def searches_without_click(spark: SparkSession, data_dir: str, checkpoint: str | None = None, at_end: bool = True,
@@ -206,7 +214,7 @@ def searches_without_click(spark: SparkSession, data_dir: str, checkpoint: str |
     With ``at_end=False`` searches that may still get a click are left for the next run with the same ``checkpoint``.
     """
     return _drained(spark, data_dir, "searches_without_click",
-                    lambda beats: unanswered_searches(lambda: topic_stream(spark, data_dir, max_files_per_trigger), beats),
+                    lambda beats: unanswered_searches(topic_stream(spark, data_dir, max_files_per_trigger), beats),
                     checkpoint, at_end, max_files_per_trigger)
 
 

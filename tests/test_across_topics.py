@@ -130,3 +130,27 @@ def test_funnel_runs_in_a_session_that_keeps_state_elsewhere(spark, tmp_dir):
         assert spark.conf.get(key) == other
     finally:
         spark.conf.set(key, own)
+
+
+def test_funnel_runs_in_a_session_that_keeps_state_elsewhere(spark, tmp_dir):
+    write_records(tmp_dir, 0, [message("searches", 0, 0, "a kw"), message("product_clicks", 0, 60, "a p c"), message("ad_clicks", 0, 90, "17 a")])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own, other = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, other)
+    try:
+        assert [r["user"] for r in funnel.live_ad_funnel(spark, tmp_dir).collect()] == ["a"]
+        assert spark.conf.get(key) == other
+    finally:
+        spark.conf.set(key, own)
+
+
+def test_searches_of_a_busy_user_are_not_all_held_in_one_place(spark, tmp_dir):
+    src, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/ckpt"
+    write_records(src, 0, [message("searches", i, 600 * i, "a kw") for i in range(40)] + [message("product_clicks", 0, 6000, "a p c")])
+    found = funnel.searches_without_click(spark, src, ckpt)
+    assert sorted(r["msg_offset"] for r in found.collect()) == [i for i in range(40) if not 7 <= i <= 10]
+    # a user's steps are kept by time: one key for each half hour in which they did something
+    write_records(src, 1, [message("searches", 100 + i, 90_000 + 1800 * i, "b kw") for i in range(4)])
+    funnel.searches_without_click(spark, src, ckpt, at_end=False)
+    keys = [r["key"] for r in spark.read.format("statestore").load(ckpt).collect()]
+    assert {k["user"] for k in keys} == {"b"} and len(keys) > 1
