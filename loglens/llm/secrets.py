@@ -8,6 +8,7 @@ is set on held-back findings to keep a chosen recall.
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.partitioning import materialized
+
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
@@ -107,33 +110,44 @@ def train(examples: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs
         return net
     held = np.arange(len(labels)) % 5 == 0
     x, y = examples[~held], labels[~held].astype(float)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     moments = [np.zeros_like(p) for p in (net.kernel, net.bias, net.out)]
     for _ in range(epochs):
-        order = random.permutation(len(x))
-        for batch in np.array_split(order, max(1, len(x) // 64)):
-            top, where = net._maxima(x[batch])
-            error = (_sigmoid(top @ net.out + net.offset) - y[batch]) * weight[batch] / len(batch)
-            back = error[:, None] * net.out * (top > 0)
-            slope = np.zeros_like(net.kernel)
-            for t in range(TAPS):  # only the place of a filter's maximum carries its error
-                np.add.at(slope[t], (np.take_along_axis(x[batch], where + t, 1), np.arange(FILTERS)), back)
-            for value, gradient, moment in zip((net.kernel, net.bias, net.out), (slope, back.sum(0), top.T @ error), moments, strict=True):
-                moment *= 0.9
-                moment += gradient
-                value -= 0.2 * moment
-            net.offset -= 0.2 * error.sum()
-    raw, truth = np.clip(_logit(net.score(examples[held])), -12, 12), labels[held].astype(float)
-    slope, shift = 1.0, 0.0
-    for _ in range(200):
-        miss = _sigmoid(slope * raw + shift) - truth
-        slope, shift = max(0.1, slope - 0.02 * (miss * raw).mean()), shift - 0.1 * miss.mean()
-    net.out, net.offset = net.out * slope, net.offset * slope + shift
+        _learn(net, x, y, y.mean(), moments, random)
+    truth = labels[held].astype(float)
+    _calibrate(net, _logit(net.score(examples[held])), truth, np.ones(len(truth)))
     secrets = np.sort(net.score(examples[held])[truth == 1])
     net.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 2.0
     return net
 
 
+def _learn(net: Network, x: np.ndarray, y: np.ndarray, share: float, moments: list[np.ndarray], random: np.random.Generator) -> None:
+    """Go over the examples once in random order; both kinds weigh the same, ``share`` being that of secrets."""
+    weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share))
+    order = random.permutation(len(x))
+    for batch in np.array_split(order, max(1, len(x) // 64)):
+        top, where = net._maxima(x[batch])
+        error = (_sigmoid(top @ net.out + net.offset) - y[batch]) * weight[batch] / len(batch)
+        back = error[:, None] * net.out * (top > 0)
+        slope = np.zeros_like(net.kernel)
+        for t in range(TAPS):  # only the place of a filter's maximum carries its error
+            np.add.at(slope[t], (np.take_along_axis(x[batch], where + t, 1), np.arange(FILTERS)), back)
+        for value, gradient, moment in zip((net.kernel, net.bias, net.out), (slope, back.sum(0), top.T @ error), moments, strict=True):
+            moment *= 0.9
+            moment += gradient
+            value -= 0.2 * moment
+        net.offset -= 0.2 * error.sum()
+
+
+def _calibrate(net: Network, raw: np.ndarray, truth: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Fit a logistic curve over raw outputs, each seen so many ``times``, and build it into the network."""
+    clipped, slope, shift = np.clip(raw, -12, 12), 1.0, 0.0
+    for _ in range(200):
+        miss = (_sigmoid(slope * clipped + shift) - truth) * times / times.sum()
+        slope, shift = max(0.1, slope - 0.02 * (miss * clipped).sum()), shift - 0.1 * miss.sum()
+    net.out, net.offset = net.out * slope, net.offset * slope + shift
+    return slope, shift
+
+
 def _logit(p: np.ndarray) -> np.ndarray:
     p = np.clip(p, 1e-9, 1 - 1e-9)
     return np.log(p / (1 - p))
@@ -164,20 +178,71 @@ def labelled_findings(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(rows) if rows else np.empty((0, _WIDTH), np.int16)), np.array(labels, bool)
 
 
-def train_on(docs: DataFrame, texts_at_most: int = 1_500, longest: int = 20_000) -> Network:
-    """Train on findings in a bounded sample: so many different texts that assign a secret and as
-    many others with long tokens, none longer than ``longest`` characters.
+def _examples(docs: DataFrame) -> DataFrame:
+    """The different windows of all long tokens in all texts, and whether each is a secret."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in batch.column("text"):
+                views, labels = labelled_findings([text.as_py() or ""])
+                found.update(zip(map(bytes, views.astype(np.uint8)), labels.tolist(), strict=True))
+            views, labels = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(views, pa.binary()), pa.array(labels, pa.bool_())], ["view", "secret"])
 
-    They are drawn by their hashes, so only the texts in the sample leave the executors.
+    return docs.select("text").mapInArrow(run, "view binary, secret boolean").distinct()
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for part, examples in zip(batch.column("part").to_pylist(), batch.column("examples"), strict=True):
+            views = np.frombuffer(b"".join(examples.values.field("view").to_pylist()), np.uint8)
+            yield part, views.reshape(-1, _WIDTH).astype(np.int16), np.array(examples.values.field("secret").to_pylist(), float)
+
+
+def train_on(docs: DataFrame, recall: float = 0.98, epochs: int = 12, part_size: int = 20_000, seed: int = 3) -> Network:
+    """Train on the findings in all texts, as :func:`train` does on a few.
+
+    The examples are dealt by their hashes into parts of about ``part_size``. In each epoch every
+    part goes on from the same network by itself, and the mean of what they learned is the next one.
+    A fifth of the examples is held back; the threshold comes from all of these, with raw outputs
+    rounded down to hundredths.
     """
-    assigns = F.col("text").rlike(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=]""")
-    long_token = F.col("text").rlike("[A-Za-z0-9+/_=-]{12}")
-    usable = docs.select("text", F.xxhash64("text").alias("hash")).where((F.char_length("text") <= longest) & long_token)
-    hashes = usable.select("hash", assigns.alias("assigns")).distinct()
-    drawn = [hashes.where(F.col("assigns") == own).orderBy("hash").limit(texts_at_most) for own in (True, False)]
-    sample = F.broadcast(drawn[0].union(drawn[1]))  # twice ``texts_at_most`` hashes
-    texts = usable.join(sample, "hash").groupBy("assigns", "hash").agg(F.min("text").alias("text")).toPandas()
-    return train(*labelled_findings(texts.sort_values(["assigns", "hash"], ascending=[False, True]).text.to_list()))
+    random = np.random.default_rng(seed)
+    net = train(np.empty((0, _WIDTH), np.int16), np.empty(0, bool), seed=seed)
+    examples = materialized(_examples(docs), "secret-examples")
+    n, n_secrets = examples.agg(F.count("*"), F.count_if("secret")).first()
+    if n_secrets < 20 or n_secrets == n:
+        return net
+    share, n_parts = n_secrets / n, -(-n // part_size)
+    place = F.xxhash64("view")
+    dealt = examples.select(F.struct("view", "secret").alias("example"), (F.pmod(place, F.lit(5)) == 0).alias("held"),
+                            F.pmod(F.floor(place / 5), F.lit(n_parts)).cast("int").alias("part"))
+    packed = materialized(dealt.repartition(n_parts, "part").groupBy("part", "held").agg(F.sort_array(F.collect_list("example")).alias("examples")),
+                          "secret-parts")
+    for seeds in random.integers(2**31, size=epochs).tolist():
+        def learn(batches: Iterator[pa.RecordBatch], start: Network = net, seeds: int = seeds) -> Iterator[pa.RecordBatch]:
+            for part, x, y in _parts(batches):
+                own = copy.deepcopy(start)
+                _learn(own, x, y, share, [np.zeros_like(p) for p in (own.kernel, own.bias, own.out)], np.random.default_rng([seeds, part]))
+                weights = np.concatenate([own.kernel.ravel(), own.bias, own.out, [own.offset]])
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(x)]), pa.array([weights.tobytes()])], ["part", "n", "weights"])
+
+        learned = sorted(packed.where("NOT held").mapInArrow(learn, "part long, n long, weights binary").collect())
+        mean = np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=[r["n"] for r in learned])
+        kernel, bias, out, offset = np.split(mean, np.cumsum([net.kernel.size, FILTERS, FILTERS]))
+        net = Network(kernel.reshape(net.kernel.shape), bias, out, float(offset[0]))
+
+    def outputs(batches: Iterator[pa.RecordBatch], net: Network = net) -> Iterator[pa.RecordBatch]:
+        for _, x, y in _parts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(100 * _logit(net.score(x))).astype(np.int32)), pa.array(y == 1)], ["raw", "secret"])
+
+    counts = packed.where("held").mapInArrow(outputs, "raw int, secret boolean").groupBy("raw", "secret").count().orderBy("raw", "secret").collect()
+    raw, truth, times = (np.array(column, float) for column in zip(*counts, strict=True)) if counts else np.empty((3, 0))
+    if truth.any():
+        slope, shift = _calibrate(net, raw / 100, truth, times)
+        found = np.cumsum(times * truth)
+        net.threshold = float(_sigmoid(slope * raw[np.searchsorted(found, int((1 - recall) * found[-1]), "right")] / 100 + shift))
+    return net
 
 
 def find_spans(text: str, network: Network) -> list[Span]:

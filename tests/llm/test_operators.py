@@ -249,6 +249,23 @@ def test_secret_rules_and_network(spark, odd_docs):
     assert untrained.threshold > 1 and all(r["spans"] == [] for r in secrets.scan_secrets(odd_docs, untrained).collect())
 
 
+def test_secret_network_learns_from_all_texts(spark):
+    rng = random.Random(6)
+
+    def key():
+        return "".join(rng.choices("abcdef0123456789ABCDEFGHXYZ", k=32))
+
+    # made-up credentials, all of them in texts of over 20,000 characters, among made-up long words
+    rows = [(f"{'so ' * 7000 if i % 2 else ''}api_key = \"{key()}\" and more" if i % 2 else
+             f"a {''.join(rng.choices(['ment', 'tion', 'heit', 'lich'], k=6))} word",) for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert secrets._examples(docs).where("secret").count() == 400  # each key with and without the words before it
+    network = secrets.train_on(docs, part_size=300)
+    assert network.threshold <= 1
+    assert sum(bool(secrets.find_spans(f"it was {key()} there", network)) for _ in range(50)) >= 40
+    assert not any(secrets.find_spans(text, network) for text, in rows[::2])
+
+
 def test_fingerprints_estimate_similarity(spark, odd_docs):
     words = [f"w{i}" for i in range(3000)]
     row = spark.createDataFrame([(" ".join(words[:2000]), " ".join(words[1000:]), " ".join(words[:1000]))], "a string, b string, c string")
