@@ -9,9 +9,11 @@ time, can move the watermark on. The jobs over stored messages end with one.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -26,6 +28,10 @@ from loglens.streaming.sources import record_folder_stream, topic_stream
 HEARTBEAT = "heartbeat"
 WITHIN = dt.timedelta(minutes=30)
 
+# FunnelSteps goes to its Python workers whole, not by name: the one that sets up the state
+# doesn't see files given to the session (addPyFile, --py-files), so it may not find this library
+register_pickle_by_value(sys.modules[__name__])
+
 
 def send_heartbeat(spark: SparkSession, folder: str, time: dt.datetime | None) -> None:
     """Put a heartbeat into ``folder``; without a time only the folder is made."""

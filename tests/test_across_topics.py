@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.readwriter import DataFrameWriter
 from test_streaming import T0, write_records
@@ -144,6 +147,12 @@ def test_funnel_runs_in_a_session_that_keeps_state_elsewhere(spark, tmp_dir):
         spark.conf.set(key, own)
 
 
+def test_funnel_steps_load_in_workers_without_the_library():
+    worker = "import pickle, sys; sys.modules['loglens'] = None; print(type(pickle.load(sys.stdin.buffer)).__name__)"
+    loaded = subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(funnel.FunnelSteps()), capture_output=True, check=True)
+    assert loaded.stdout.split() == [b"FunnelSteps"]
+
+
 def test_searches_of_a_busy_user_are_not_all_held_in_one_place(spark, tmp_dir):
     src, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/ckpt"
     write_records(src, 0, [message("searches", i, 600 * i, "a kw") for i in range(40)] + [message("product_clicks", 0, 6000, "a p c")])
