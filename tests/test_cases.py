@@ -10,12 +10,14 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from loglens.functions.numeric import rounded_ratio
 from loglens.functions.text import payload_fields, space_tokens
+from loglens.functions.udfs import row_count
 from loglens.operators.ranking import top_values_per_group
 from loglens.operators.relational import blacklist_filter, cogroup_lists
-from loglens.plans import news, sales, search, traffic
+from loglens.plans import news, sales, search, students, traffic
 from loglens.plans.records import (parse_device_log, parse_purchase_log, parse_score_docs,
                                    parse_search_log, parse_student_infos)
 from loglens.plans.text import word_count
@@ -311,3 +313,11 @@ def test_sessions_survive_far_apart_times(spark):
     rows = [(-far, "d", 1, 1), (-far + 5, "d", 1, 1), (far, "d", 1, 1)]
     df = spark.createDataFrame(rows, "ts bigint, device_id string, up bigint, down bigint")
     assert sorted(r["records"] for r in traffic.device_sessions(df).collect()) == [1, 2]
+
+
+def test_names_are_counted_with_nulls_and_repeats_without_pandas(spark, tmp_dir):
+    docs = ['{"name": "ann", "score": 1}', '{"name": "ann", "score": 1}', '{"score": 2}', '{"name": null}', '{"name": 5}',
+            '{"name": ""}', "{broken", "[]"]
+    spark.createDataFrame([(d,) for d in 3 * docs], "doc string").repartition(3).write.parquet(f"{tmp_dir}/student_scores.parquet")
+    assert dict(map(tuple, students.name_row_counts_job(spark, tmp_dir).collect())) == {"ann": 6, None: 9, "": 3}
+    assert row_count.evalType == PythonEvalType.SQL_GROUPED_AGG_ARROW_UDF
