search_audience_breakdown: count users where a group first has them

Symptom: search_audience_breakdown spilled 2,160 MB to disk over 0.2 GB of search log (10.1 million lines, 1 GB of heap).
Evidence: every user's rows were copied once for each of eight groupings before users were counted, 806,192 rows becoming 5,525,238 over a tenth of these lines, and held in hash tables.
Fix: the row where a group first has a user is marked within the user's day, so users are added up by plain sums and subtotals are made from the day's groups.
Effect: at 1 GB of input CPU 638 -> 260 s, shuffle 1.73 -> 0.52 GB, spill 0.83 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 772 -> 353 MB; at 6 GB of input CPU 2909 -> 868 s, shuffle 9.73 -> 3.00 GB, spill 5.16 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 90 -> 22 s, peak JVM execution memory of a task 2382 -> 940 MB; with hot keys, at 1 GB of input CPU 554 -> 263 s, shuffle 1.73 -> 0.52 GB, spill 0.83 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 772 -> 353 MB.

@@ -6,7 +6,8 @@ what is shuffled for the later steps grows with users and not with clicks.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,12 +70,30 @@ AUDIENCE = ("city", "platform", "version")
 def search_audience_breakdown(records: DataFrame) -> DataFrame:
     """Searches and distinct users by day, city, platform and version, with all subtotals.
 
-    Null in one of the three means all its values.
+    Null in one of the three means all its values. A user counts in the row where a group
+    first has them, so distinct users are added up like searches, and subtotals are made from
+    the day's groups and not from its users.
     """
+    def first(kept: tuple[str, ...]) -> str:
+        return "_".join(["first", *kept])
+
     per_user = records.groupBy("search_date", *AUDIENCE, "user").agg(F.count(F.lit(1)).alias("n"))
-    sets = [["search_date", *kept] for k in range(len(AUDIENCE) + 1) for kept in combinations(AUDIENCE, k)]
-    return (per_user.groupingSets(sets, "search_date", *AUDIENCE)
-            .agg(F.sum("n").alias("searches"), F.count_distinct("user").alias("users")))
+    sets, marked = [AUDIENCE], per_user.withColumn(first(AUDIENCE), F.lit(True))
+    for i in range(len(AUDIENCE)):
+        order = AUDIENCE[i:] + AUDIENCE[:i]  # one sort serves the groups by each of its beginnings
+        day = Window.partitionBy("search_date", "user").orderBy(*order)
+        is_first, new = F.row_number().over(day) == 1, {}
+        for k, column in enumerate(order):
+            new[order[:k]] = is_first
+            is_first = is_first | ~F.lag(column).over(day).eqNullSafe(F.col(column))  # of plain columns, so that sorted rows hold no copies
+        new = {kept: mark for kept, mark in new.items() if kept not in sets}
+        marked = marked.select("*", *[mark.alias(first(kept)) for kept, mark in new.items()])
+        sets += new
+    groups = marked.groupBy("search_date", *AUDIENCE).agg(
+        F.sum("n").alias("n"), *[F.count(F.when(F.col(first(kept)), F.col("user"))).alias(first(kept)) for kept in sets])
+    users = F.coalesce(*[F.when(reduce(and_, [F.grouping(c) == int(c not in kept) for c in AUDIENCE]), F.sum(first(kept))) for kept in sets])
+    return (groups.groupingSets([["search_date", *kept] for kept in sets], "search_date", *AUDIENCE)
+            .agg(F.sum("n").alias("searches"), users.alias("users")))
 
 
 # ---------------------------------------------------------------- jobs

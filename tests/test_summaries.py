@@ -5,7 +5,9 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import itertools
 import os
 import random
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.ranking import rows_below
 from loglens.operators.relational import within_periods
-from loglens.plans import coverage, importance, readers, traffic
+from loglens.plans import audience, coverage, importance, readers, traffic
 from loglens.sources.delivery import deliver, read_delivery
 
 DAY = dt.date(2026, 3, 1)
@@ -140,3 +142,21 @@ def test_a_delivery_arrives_whole_or_not_at_all(spark, tmp_dir):
     deliver(rows.limit(0), target, "july")
     assert read_delivery(spark, target, "june", rows.schema).count() == 400 and read_delivery(spark, target, "july", rows.schema).count() == 0
     assert os.listdir(f"{target}/manifests")
+
+
+def test_audience_subtotals_count_each_user_once_and_are_made_from_groups(spark):
+    rows = [(DAY, user, city, platform, version) for user, city, platform, version in itertools.product(
+        ["ann", "bob", None], ["x", "", None], ["web", "app"], ["1", "2"]) if (user, version) != ("bob", "2") and (user, city) != ("ann", "")]
+    rows += 3 * rows[:5] + [(None, "ann", "x", "web", "1"), (dt.date(2026, 3, 2), None, "x", "web", "1")]
+    found = audience.search_audience_breakdown(spark.createDataFrame(rows, "search_date date, user string, city string, platform string, version string"))
+    expected = []
+    for kept in itertools.product([True, False], repeat=3):
+        groups = collections.defaultdict(list)
+        for date, user, *values in rows:
+            groups[date, *(v if k else None for v, k in zip(values, kept, strict=True))].append(user)
+        expected += [(*group, len(users), len({*users} - {None})) for group, users in groups.items()]
+    assert collections.Counter(map(tuple, found.collect())) == collections.Counter(expected)
+    # copies for the subtotals are made of groups, not of every user's rows
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    copies = [line for line in plan.splitlines() if "Expand" in line]
+    assert copies and not any("user#" in line for line in copies)
